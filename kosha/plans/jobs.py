@@ -17,6 +17,8 @@ from kosha.operators import anomalies, features, profiles, profiling, quality, r
 from kosha.session import run_dir
 from kosha.sources import tables
 from kosha.sources.schema import TRANSACTION_COLUMNS
+from kosha.streaming import backfill
+from kosha.streaming import drops as drops_state
 
 # ---------------------------------------------------------------------------------------------
 # Shared stages
@@ -328,3 +330,53 @@ def risk_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def risk_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.overview(churn_prediction(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Daily drops
+
+
+def _drop_ledger(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> drops_state.DropLedger:
+    ledger = drops_state.DropLedger(spark, state_dir or run_dir(spark, "drops"))
+    ledger.bootstrap(raw_history(spark, tables_dir))
+    return ledger
+
+
+def _streamed_ledger(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> drops_state.DropLedger:
+    """Bootstrap from the history, then stream the drop table through the ledger."""
+    ledger = _drop_ledger(spark, tables_dir, state_dir)
+    drops_state.run_stream(
+        spark,
+        ledger,
+        tables_dir,
+        os.path.join(ledger.dir, "_stream_checkpoint"),
+        file_glob=os.path.basename(tables.table_path(tables_dir, tables.DROP_TABLE)),
+    )
+    return ledger
+
+
+def history_drop_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge each drop day into the clean history in date order; return the merged history."""
+    ledger = _drop_ledger(spark, tables_dir, state_dir)
+    drops_state.merge_by_day(ledger, tables.drops(spark, tables_dir))
+    return ledger.history()
+
+
+def stream_dedup_drops(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _streamed_ledger(spark, tables_dir, state_dir).arrivals()
+
+
+def stream_monthly_trend(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _streamed_ledger(spark, tables_dir, state_dir).monthly_trend()
+
+
+def stream_stressed_clients(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _streamed_ledger(spark, tables_dir, state_dir).stressed_clients()
+
+
+def drop_quality_audit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    return _streamed_ledger(spark, tables_dir, state_dir).audit()
+
+
+def report_backfill_by_drop_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backfill.kpis_by_drop_day(raw_history(spark, tables_dir), tables.drops(spark, tables_dir))
