@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kosha.config import DEFAULT_CONFIG, ReportConfig
 from kosha.operators import anomalies, features, profiles, profiling, quality, reports, risk
 from kosha.session import run_dir
-from kosha.sources import tables
+from kosha.sources import landing, tables
 from kosha.sources.schema import TRANSACTION_COLUMNS
 from kosha.streaming import backfill
 from kosha.streaming import drops as drops_state
@@ -380,3 +380,22 @@ def drop_quality_audit(spark: SparkSession, tables_dir: str, state_dir: str | No
 
 def report_backfill_by_drop_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill.kpis_by_drop_day(raw_history(spark, tables_dir), tables.drops(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Landed CSV files
+
+
+def landing_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.parsed_rows(landing.parse(tables.landing_lines(spark, tables_dir)))
+
+
+def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.quarantined(landing.parse(tables.landing_lines(spark, tables_dir)))
+
+
+def landing_file_manifest(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load the landed files into a typed table with quarantine; return the manifest."""
+    loader = landing.LandingLoader(spark, table_dir or run_dir(spark, "landing"))
+    loader.load(tables.landing_lines(spark, tables_dir))
+    return loader.loaded_files()
