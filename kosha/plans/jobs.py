@@ -11,9 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kosha.config import DEFAULT_CONFIG, ReportConfig
-from kosha.operators import anomalies, features, profiles, profiling, quality, reports, risk
+from kosha.plans import daily_report
+from kosha.operators import anomalies, approx, features, profiles, profiling, quality, reports, risk
 from kosha.session import run_dir
 from kosha.sources import landing, tables
 from kosha.sources.schema import TRANSACTION_COLUMNS
@@ -399,3 +401,55 @@ def landing_file_manifest(spark: SparkSession, tables_dir: str, table_dir: str |
     loader = landing.LandingLoader(spark, table_dir or run_dir(spark, "landing"))
     loader.load(tables.landing_lines(spark, tables_dir))
     return loader.loaded_files()
+
+
+# ---------------------------------------------------------------------------------------------
+# The daily report and its parts
+
+
+def transaction_data_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every clean row with all features, flags and its risk score, by year and month."""
+    out = out_dir or run_dir(spark, "transaction-data")
+    scored, _ = daily_report.train_and_score(enriched_history(spark, tables_dir), os.path.join(out, "risk_model"))
+    path = os.path.join(out, "transaction_data")
+    daily_report.write_detail(scored.select(*daily_report.DETAIL_COLUMNS), path)
+    return daily_report.read_detail(spark, path)
+
+
+def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_report.run_metrics(raw_history(spark, tables_dir), enriched_history(spark, tables_dir))
+
+
+def daily_savings_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the daily report end to end; return the row count of each published table."""
+    out = out_dir or run_dir(spark, "daily-report")
+    return daily_report.run_daily_report(spark, raw_history(spark, tables_dir), out, DEFAULT_CONFIG)
+
+
+def risk_model_train_and_score(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train, evaluate, save, score and publish the client risk table; return its rows."""
+    out = out_dir or run_dir(spark, "risk")
+    scored, _ = daily_report.train_and_score(scored_history(spark, tables_dir), os.path.join(out, "risk_model"))
+    path = os.path.join(out, "churn_prediction")
+    daily_report.write_table(risk.client_risk(scored), path)
+    return spark.read.parquet(path).orderBy(F.col("churn_probability").desc_nulls_last(), F.col("client_id"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Approximate variants (opt-in)
+
+
+def approx_amount_fence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.approx_amount_fence(clean_history(spark, tables_dir))
+
+
+def approx_amount_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.amount_deciles(clean_history(spark, tables_dir))
+
+
+def approx_unique_clients_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.unique_clients_by_month(clean_history(spark, tables_dir))
+
+
+def approx_top_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.top_cities(clean_history(spark, tables_dir))
