@@ -9,6 +9,9 @@ from kosha.config import DEFAULT_CONFIG, ReportConfig
 from kosha.functions.numeric import count_if, exact_mean_rounded, rnd
 from kosha.functions.quantiles import approx_quantiles, exact_quantiles
 from kosha.functions.rollups import first_non_null
+from kosha.functions.sqltext import exact_mean_rounded_sql, rnd_sql
+from kosha.operators.features import FEATURES_SQL
+from kosha.operators.quality import CLEAN_ROWS_SQL
 
 
 def amount_iqr_fence(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -78,3 +81,52 @@ def anomaly_counts(enriched: DataFrame) -> DataFrame:
         count_if(F.col("txn_anomaly") == "Unusually Large").alias("large_transactions"),
         count_if(F.col("financial_stress_flag")).alias("stressed_rows"),
     )
+
+
+# Reference SQL (DuckDB) for the fence, the flags and the alert list.
+_FENCE_CTE = """,
+q AS (
+  SELECT quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3 FROM clean
+),
+fence AS (SELECT q1, q3, q3 - q1 AS iqr, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q)
+"""
+
+AMOUNT_IQR_FENCE_SQL = CLEAN_ROWS_SQL + _FENCE_CTE + "SELECT q1, q3, iqr, upper_fence FROM fence"
+
+LARGE_TRANSACTION_FLAGS_SQL = (
+    CLEAN_ROWS_SQL
+    + _FENCE_CTE
+    + """SELECT row_seq, amount,
+  CASE WHEN amount > upper_fence THEN 'Unusually Large' ELSE 'Normal' END AS txn_anomaly
+FROM clean, fence"""
+)
+
+ANOMALY_COUNTS_SQL = (
+    FEATURES_SQL
+    + _FENCE_CTE
+    + """SELECT count(*) FILTER (WHERE amount > upper_fence) AS large_transactions,
+  count(*) FILTER (WHERE financial_stress_flag) AS stressed_rows
+FROM enriched, fence"""
+)
+
+
+def _first_sql(col: str) -> str:
+    return f"arg_min({col}, row_seq) FILTER (WHERE {col} IS NOT NULL)"
+
+
+AT_RISK_ALERTS_SQL = (
+    FEATURES_SQL
+    + f"""SELECT client_id,
+  {_first_sql('current_age')} AS age,
+  {_first_sql('merchant_city')} AS city,
+  {rnd_sql(_first_sql('yearly_income'), 2)} AS yearly_income,
+  {_first_sql('credit_score')} AS credit_score,
+  {rnd_sql(_first_sql('total_debt'), 2)} AS total_debt,
+  {rnd_sql(_first_sql('debt_to_income'), 2)} AS debt_to_income,
+  {exact_mean_rounded_sql('financial_health_score', 2)} AS health_score,
+  {_first_sql('health_tier')} AS health_tier
+FROM enriched
+WHERE financial_stress_flag AND client_id IS NOT NULL
+GROUP BY client_id
+ORDER BY health_score ASC NULLS LAST, client_id"""
+)

@@ -21,6 +21,8 @@ from kosha.config import (
 )
 from kosha.functions.bands import band
 from kosha.functions.numeric import clip_keep_null, ratio_with_infinity, rnd
+from kosha.functions.sqltext import band_sql, rnd_sql
+from kosha.operators.quality import CLEAN_ROWS_SQL
 from kosha.sources.schema import DERIVED_COLUMNS
 
 
@@ -138,3 +140,62 @@ def enrich(
     df = df.withColumns({"payment_method": payment_method(), "txn_anomaly": anomaly_label(upper_fence)})
     base = [c for c in clean.columns if c not in DERIVED_COLUMNS]
     return df.select(*base, *DERIVED_COLUMNS)
+
+
+# Reference SQL (DuckDB): every row feature over the clean rows, as the view ``enriched``.
+FEATURES_SQL = (
+    CLEAN_ROWS_SQL
+    + f""",
+top AS (SELECT max(yearly_income) AS m FROM clean),
+ratio AS (
+  SELECT *,
+    CASE WHEN total_debt IS NULL OR yearly_income IS NULL THEN NULL
+         WHEN yearly_income = 0 THEN
+           CASE WHEN total_debt > 0 THEN 'Infinity'::DOUBLE WHEN total_debt < 0 THEN '-Infinity'::DOUBLE END
+         ELSE {rnd_sql('total_debt / yearly_income', 4)} END AS debt_to_income
+  FROM clean
+),
+scored AS (
+  SELECT ratio.*,
+    {rnd_sql('''CAST(credit_score - 300 AS DOUBLE) / 600 * 50
+      + (1 - CASE WHEN debt_to_income < 0 THEN 0 WHEN debt_to_income > 1 THEN 1 ELSE debt_to_income END) * 30
+      + ln(1 + yearly_income) / ln(1 + top.m) * 20''', 2)} AS financial_health_score,
+    yearly_income / 12 AS monthly_income,
+    total_debt * 0.02 AS monthly_debt_emi,
+    {rnd_sql('yearly_income / 12 - amount - total_debt * 0.02', 2)} AS _capacity
+  FROM ratio, top
+),
+enriched AS (
+  SELECT * EXCLUDE (_capacity),
+    year(date) AS year, month(date) AS month, strftime(date, '%B') AS month_name,
+    quarter(date) AS quarter, strftime(date, '%A') AS day_of_week,
+    coalesce(isodow(date) >= 6, false) AS is_weekend,
+    {band_sql('current_age', AGE_GROUP)} AS age_group,
+    {band_sql('yearly_income', INCOME_SEGMENT)} AS income_segment,
+    {band_sql('credit_score', CREDIT_CATEGORY)} AS credit_category,
+    {band_sql('financial_health_score', HEALTH_TIER)} AS health_tier,
+    CASE WHEN _capacity < 0 THEN 0.0 ELSE _capacity END AS savings_capacity,
+    {band_sql('CASE WHEN _capacity < 0 THEN 0.0 ELSE _capacity END', SAVINGS_SEGMENT)} AS savings_segment,
+    CASE use_chip WHEN 'Yes' THEN 'Chip/Digital' WHEN 'No' THEN 'Swipe/Manual' END AS payment_method,
+    coalesce(debt_to_income > 0.4 AND credit_score < 670 AND yearly_income < 400000, false)
+      AS financial_stress_flag
+  FROM scored
+)
+"""
+)
+
+CALENDAR_FEATURES_SQL = FEATURES_SQL + "SELECT row_seq, year, month, month_name, quarter, day_of_week, is_weekend FROM enriched"
+CUSTOMER_BANDS_SQL = FEATURES_SQL + "SELECT row_seq, age_group, income_segment, credit_category FROM enriched"
+DEBT_TO_INCOME_SQL = FEATURES_SQL + "SELECT row_seq, debt_to_income FROM enriched"
+PAYMENT_METHOD_SQL = FEATURES_SQL + "SELECT row_seq, payment_method FROM enriched"
+FINANCIAL_HEALTH_SCORE_SQL = FEATURES_SQL + "SELECT row_seq, financial_health_score, health_tier FROM enriched"
+SAVINGS_CAPACITY_SQL = (
+    FEATURES_SQL
+    + "SELECT row_seq, monthly_income, monthly_debt_emi, savings_capacity, savings_segment FROM enriched"
+)
+FINANCIAL_STRESS_FLAGS_SQL = FEATURES_SQL + "SELECT row_seq, financial_stress_flag FROM enriched"
+TIER_COUNTS_SQL = (
+    FEATURES_SQL
+    + "SELECT count(*) FILTER (WHERE health_tier = 'Healthy') AS healthy_rows, "
+    + "count(*) FILTER (WHERE health_tier = 'At Risk') AS at_risk_rows FROM enriched"
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kosha.functions.rollups import first_non_null
+from kosha.operators.quality import CLEAN_ROWS_SQL
 
 PROFILE_ATTRIBUTES = ["current_age", "gender", "yearly_income", "total_debt", "credit_score", "num_credit_cards"]
 
@@ -51,3 +52,12 @@ def client_attribute_conflicts(clean: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("distinct_values"))
         .where(F.col("distinct_values") > 1)
     )
+
+
+# Reference SQL (DuckDB): first known profile per client over the clean rows.
+CLIENT_FIRST_PROFILE_SQL = CLEAN_ROWS_SQL + (
+    "SELECT client_id, "
+    + ", ".join(f"arg_min({c}, row_seq) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in PROFILE_ATTRIBUTES)
+    + ", arg_min(merchant_city, row_seq) FILTER (WHERE merchant_city IS NOT NULL) AS city"
+    + ", count(*) AS txn_rows FROM clean WHERE client_id IS NOT NULL GROUP BY client_id"
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kosha.functions import formatting as fmt
 from kosha.functions.numeric import count_if, exact_mean, rnd
 from kosha.functions.quantiles import exact_quantiles
+from kosha.functions.sqltext import exact_mean_sql
 from kosha.operators.features import payment_method
 from kosha.operators.quality import null_cells
 from kosha.sources.schema import LOAD_TIME_COLUMN, NUMERIC_COLUMNS, ORDER_COLUMN
@@ -374,3 +375,95 @@ def write_summary_csv(summary: DataFrame, path: str) -> None:
     The summary has eighteen rows, so a single output partition is the right size.
     """
     summary.select("metric", "value").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+
+
+# Reference SQL (DuckDB) over the raw table.
+_RAW = """
+WITH raw AS (
+  SELECT * REPLACE (
+    CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+    CASE WHEN isnan(yearly_income) THEN NULL ELSE yearly_income END AS yearly_income,
+    CASE WHEN isnan(total_debt) THEN NULL ELSE total_debt END AS total_debt)
+  FROM card_txns
+)
+"""
+
+DATASET_OVERVIEW_SQL = (
+    _RAW
+    + """SELECT count(*) AS rows, CAST(20 AS INTEGER) AS columns, min(date) AS first_date,
+  max(date) AS last_date, count(DISTINCT client_id) AS clients FROM raw"""
+)
+
+DUPLICATE_ROW_COUNT_SQL = """
+SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS duplicate_rows FROM (
+  SELECT count(*) AS n FROM card_txns
+  GROUP BY ALL_SOURCE_COLUMNS
+)
+""".replace(
+    "ALL_SOURCE_COLUMNS",
+    "transaction_id, client_id, card_id, date, amount, use_chip, merchant_id, merchant_city, "
+    "merchant_state, pin_code, mcc, channel, current_age, gender, yearly_income, total_debt, "
+    "credit_score, num_credit_cards, txn_note",
+)
+
+VALUE_COUNTS_SQL = """
+SELECT column_name, value, count(*) AS row_count FROM (
+  SELECT 'gender' AS column_name, gender AS value FROM card_txns
+  UNION ALL SELECT 'use_chip', use_chip FROM card_txns
+) WHERE value IS NOT NULL
+GROUP BY 1, 2 ORDER BY column_name, row_count DESC, value
+"""
+
+AGE_RANGE_SQL = (
+    _RAW + f"SELECT min(current_age) AS min_age, max(current_age) AS max_age, {exact_mean_sql('current_age', 0)} AS avg_age FROM raw"
+)
+
+COLUMN_MEANS_SQL = (
+    _RAW
+    + f"""SELECT {exact_mean_sql('yearly_income', 2)} AS avg_yearly_income,
+  {exact_mean_sql('credit_score', 0)} AS avg_credit_score,
+  {exact_mean_sql('amount', 2)} AS avg_amount,
+  {exact_mean_sql('total_debt', 2)} AS avg_total_debt,
+  {exact_mean_sql('current_age', 0)} AS avg_current_age FROM raw"""
+)
+
+MONTHLY_VOLUME_SQL = (
+    _RAW
+    + f"""SELECT year(date) AS year, month(date) AS month, strftime(date, '%Y-%m') AS month_label,
+  count(*) AS txn_count, CAST(sum(CAST(amount AS DECIMAL(38,2))) AS DOUBLE) AS total_value,
+  {exact_mean_sql('amount', 2)} AS avg_value
+FROM raw WHERE date IS NOT NULL GROUP BY 1, 2, 3 ORDER BY 1, 2"""
+)
+
+CARD_COUNT_DISTRIBUTION_SQL = """
+SELECT num_credit_cards, count(*) AS row_count FROM card_txns
+WHERE num_credit_cards IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+AMOUNT_BY_PAYMENT_METHOD_SQL = (
+    _RAW
+    + f"""SELECT CASE use_chip WHEN 'Yes' THEN 'Chip/Digital' ELSE 'Swipe/Manual' END AS payment_method,
+  {exact_mean_sql('amount', 2)} AS avg_amount
+FROM raw WHERE use_chip IN ('Yes', 'No') GROUP BY 1 ORDER BY 1"""
+)
+
+CITY_CREDIT_RANKING_SQL = (
+    _RAW
+    + f"""SELECT merchant_city, avg_credit_score, avg(avg_credit_score) OVER () AS overall FROM (
+  SELECT merchant_city, {exact_mean_sql('credit_score', 0)} AS avg_credit_score
+  FROM raw WHERE merchant_city IS NOT NULL GROUP BY 1
+) ORDER BY avg_credit_score DESC NULLS LAST, merchant_city"""
+)
+
+TOP_CITIES_STATES_SQL = """
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, row_count FROM (
+  SELECT column_name, value, row_count,
+    row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, value) AS rank
+  FROM (
+    SELECT column_name, value, count(*) AS row_count FROM (
+      SELECT 'merchant_city' AS column_name, merchant_city AS value FROM card_txns
+      UNION ALL SELECT 'merchant_state', merchant_state FROM card_txns
+    ) WHERE value IS NOT NULL GROUP BY 1, 2
+  )
+) WHERE rank <= 10 ORDER BY column_name, rank
+"""

@@ -160,3 +160,33 @@ def quality_report(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Dat
         .where("present")
         .drop("present")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names): the clean rows.
+CLEAN_ROWS_SQL = """
+WITH raw AS (
+  SELECT * REPLACE (
+    CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+    CASE WHEN isnan(yearly_income) THEN NULL ELSE yearly_income END AS yearly_income,
+    CASE WHEN isnan(total_debt) THEN NULL ELSE total_debt END AS total_debt)
+  FROM card_txns
+),
+dedup AS (
+  SELECT * FROM raw QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY row_seq) = 1
+),
+clean AS (SELECT * FROM dedup WHERE amount > 0)
+"""
+
+CLEAN_TRANSACTIONS_SQL = CLEAN_ROWS_SQL + "SELECT * FROM clean"
+
+LOAD_STATS_SQL = """
+SELECT count(*) AS raw_rows, CAST(20 AS INTEGER) AS raw_columns,
+       count(DISTINCT client_id) AS distinct_clients
+FROM card_txns
+"""
+
+DUPLICATE_ID_COUNT_SQL = """
+SELECT count(*) - count(DISTINCT transaction_id)
+       - max(CASE WHEN transaction_id IS NULL THEN 1 ELSE 0 END) AS duplicate_rows
+FROM card_txns
+"""

@@ -30,6 +30,8 @@ from kosha.functions.numeric import (
     share_pct,
 )
 from kosha.functions.rollups import first_non_null
+from kosha.functions.sqltext import band_order_sql, exact_mean_rounded_sql, exact_mean_sql
+from kosha.operators.features import FEATURES_SQL
 from kosha.operators.quality import timestamp_literal
 
 # Decimal places of each measured column, for exact sums.
@@ -252,3 +254,132 @@ def tier_counts(enriched: DataFrame) -> DataFrame:
         F.count_if(F.col("health_tier") == "Healthy").alias("healthy_rows"),
         F.count_if(F.col("health_tier") == "At Risk").alias("at_risk_rows"),
     )
+
+
+# Reference SQL (DuckDB) of the summaries, over the clean, enriched rows.
+def _mean_sql(col: str) -> str:
+    return exact_mean_rounded_sql(col, SCALE[col], 2)
+
+
+def _band_report_sql(spec: Band, cols: list[tuple[str, str]]) -> str:
+    select = ",\n  ".join(f"{expr} AS {name}" for name, expr in cols)
+    return (
+        FEATURES_SQL
+        + f"""SELECT {spec.name},
+  {select}
+FROM enriched WHERE {spec.name} IS NOT NULL
+GROUP BY {spec.name}
+ORDER BY {band_order_sql(spec.name, spec)}"""
+    )
+
+
+CITY_PERFORMANCE_SQL = (
+    FEATURES_SQL
+    + f"""SELECT merchant_city,
+  count(transaction_id) AS transactions,
+  {exact_mean_rounded_sql('amount', 2).replace('count(amount)', '1')} AS total_value,
+  {_mean_sql('amount')} AS avg_txn_value,
+  {_mean_sql('financial_health_score')} AS avg_health_score,
+  {_mean_sql('yearly_income')} AS avg_income,
+  {_mean_sql('credit_score')} AS avg_credit_score,
+  count(DISTINCT client_id) AS unique_clients
+FROM enriched WHERE merchant_city IS NOT NULL
+GROUP BY merchant_city
+ORDER BY total_value DESC NULLS LAST, merchant_city"""
+)
+
+INCOME_SEGMENTS_SQL = _band_report_sql(
+    INCOME_SEGMENT,
+    [
+        ("clients", "count(DISTINCT client_id)"),
+        ("avg_health_score", _mean_sql("financial_health_score")),
+        ("avg_savings_cap", _mean_sql("savings_capacity")),
+        ("avg_txn_value", _mean_sql("amount")),
+        ("avg_credit_score", _mean_sql("credit_score")),
+    ],
+)
+
+CREDIT_ANALYSIS_SQL = _band_report_sql(
+    CREDIT_CATEGORY,
+    [
+        ("count", "count(DISTINCT client_id)"),
+        ("avg_income", _mean_sql("yearly_income")),
+        ("avg_debt", _mean_sql("total_debt")),
+        ("avg_savings_cap", _mean_sql("savings_capacity")),
+        ("avg_txn_value", _mean_sql("amount")),
+    ],
+)
+
+AGE_GROUP_ANALYSIS_SQL = _band_report_sql(
+    AGE_GROUP,
+    [
+        ("clients", "count(DISTINCT client_id)"),
+        ("avg_txn_value", _mean_sql("amount")),
+        ("avg_income", _mean_sql("yearly_income")),
+        ("avg_health_score", _mean_sql("financial_health_score")),
+        ("avg_savings_cap", _mean_sql("savings_capacity")),
+    ],
+)
+
+FINANCIAL_HEALTH_SQL = _band_report_sql(
+    HEALTH_TIER,
+    [
+        ("count", "count(DISTINCT client_id)"),
+        ("avg_income", _mean_sql("yearly_income")),
+        ("avg_credit", _mean_sql("credit_score")),
+        ("avg_debt", _mean_sql("total_debt")),
+        ("avg_savings_cap", _mean_sql("savings_capacity")),
+    ],
+)
+
+SAVINGS_SEGMENTS_SQL = _band_report_sql(
+    SAVINGS_SEGMENT,
+    [
+        ("count", "count(DISTINCT client_id)"),
+        ("avg_income", _mean_sql("yearly_income")),
+        ("avg_health", _mean_sql("financial_health_score")),
+        ("avg_txn", _mean_sql("amount")),
+    ],
+)
+
+MONTHLY_TREND_SQL = (
+    FEATURES_SQL
+    + f"""SELECT year(date) AS year, month(date) AS month,
+  count(transaction_id) AS transactions,
+  {exact_mean_rounded_sql('amount', 2).replace('count(amount)', '1')} AS total_value,
+  {_mean_sql('amount')} AS avg_value,
+  count(DISTINCT client_id) AS unique_clients
+FROM enriched WHERE date IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2"""
+)
+
+SAVINGS_BY_CITY_SQL = (
+    FEATURES_SQL
+    + f"""SELECT merchant_city, {_mean_sql('savings_capacity')} AS avg_savings_capacity
+FROM enriched WHERE merchant_city IS NOT NULL
+GROUP BY merchant_city
+ORDER BY avg_savings_capacity DESC NULLS LAST, merchant_city"""
+)
+
+KPI_VALUES_SQL = (
+    FEATURES_SQL
+    + f""", firsts AS (
+  SELECT client_id, arg_min(yearly_income, row_seq) FILTER (WHERE yearly_income IS NOT NULL) AS inc
+  FROM enriched WHERE client_id IS NOT NULL GROUP BY client_id
+)
+SELECT count(*) AS total_transactions,
+  CAST(sum(CAST(amount AS DECIMAL(38,2))) AS DOUBLE) AS total_value,
+  {exact_mean_sql('amount', 2)} AS avg_value,
+  count(DISTINCT client_id) AS unique_clients,
+  (SELECT {exact_mean_sql('inc', 2)} FROM firsts) AS avg_client_income,
+  {exact_mean_sql('financial_health_score', 2)} AS avg_health_score,
+  count(*) FILTER (WHERE health_tier = 'Healthy') / count(*) * 100 AS healthy_pct,
+  count(DISTINCT client_id) FILTER (WHERE financial_stress_flag) AS early_warning_clients,
+  {exact_mean_sql('savings_capacity', 2)} AS avg_savings_capacity,
+  count(*) FILTER (WHERE payment_method = 'Chip/Digital') / count(*) * 100 AS digital_pct,
+  count(*) FILTER (WHERE credit_score >= 740) / count(*) * 100 AS high_credit_pct,
+  count(DISTINCT merchant_city) AS cities_covered,
+  count(DISTINCT merchant_state) AS states_covered,
+  count(*) FILTER (WHERE health_tier = 'At Risk') / count(*) * 100 AS at_risk_pct
+FROM enriched"""
+)
