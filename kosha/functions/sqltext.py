@@ -1,6 +1,6 @@
-"""Builders for the DuckDB reference SQL that tests compare the Spark jobs with.
+"""Builders for the DuckDB oracle SQL that tests compare the Spark jobs with.
 
-The reference SQL states what a job returns in plain set terms. Bands and exact rounding are
+The oracle SQL states what a job returns in plain set terms. Bands and exact rounding are
 generated from the same ``Band`` specs and rules as the Spark code, so both sides share
 parameters rather than two hand-typed copies.
 """

@@ -83,7 +83,7 @@ def anomaly_counts(enriched: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the fence, the flags and the alert list.
+# Oracle SQL (DuckDB) for the fence, the flags and the alert list.
 _FENCE_CTE = """,
 q AS (
   SELECT quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3 FROM clean

@@ -142,7 +142,7 @@ def enrich(
     return df.select(*base, *DERIVED_COLUMNS)
 
 
-# Reference SQL (DuckDB): every row feature over the clean rows, as the view ``enriched``.
+# Oracle SQL (DuckDB): every row feature over the clean rows, as the view ``enriched``.
 FEATURES_SQL = (
     CLEAN_ROWS_SQL
     + f""",

@@ -54,7 +54,7 @@ def client_attribute_conflicts(clean: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): first known profile per client over the clean rows.
+# Oracle SQL (DuckDB): first known profile per client over the clean rows.
 CLIENT_FIRST_PROFILE_SQL = CLEAN_ROWS_SQL + (
     "SELECT client_id, "
     + ", ".join(f"arg_min({c}, row_seq) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in PROFILE_ATTRIBUTES)

@@ -377,7 +377,7 @@ def write_summary_csv(summary: DataFrame, path: str) -> None:
     summary.select("metric", "value").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
 
 
-# Reference SQL (DuckDB) over the raw table.
+# Oracle SQL (DuckDB) over the raw table.
 _RAW = """
 WITH raw AS (
   SELECT * REPLACE (

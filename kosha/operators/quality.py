@@ -162,7 +162,7 @@ def quality_report(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> Dat
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names): the clean rows.
+# Oracle SQL (DuckDB, tables registered as views under their names): the clean rows.
 CLEAN_ROWS_SQL = """
 WITH raw AS (
   SELECT * REPLACE (

@@ -256,7 +256,7 @@ def tier_counts(enriched: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the summaries, over the clean, enriched rows.
+# Oracle SQL (DuckDB) of the summaries, over the clean, enriched rows.
 def _mean_sql(col: str) -> str:
     return exact_mean_rounded_sql(col, SCALE[col], 2)
 
