@@ -26,12 +26,11 @@ def _total(numbers: Column) -> Column:
 
 
 def _line_keys(text: Column) -> Column:
-    """One hash per line, after case, punctuation, spacing and digits are evened out.
+    """One hash per line, without case, digits, ASCII signs and outer spaces.
 
-    Lines of ASCII signs and spaces alone give null.
+    A line of nothing else gives null.
     """
-    plain = F.regexp_replace(F.lower(text), r"[\x00-\t\x0B-/:-@\[-`{-\x7F]+", " ")
-    lines = F.split(F.regexp_replace(plain, "[0-9]+", "0"), "\n")
+    lines = F.split(F.lower(F.regexp_replace(text, r"[!-@\[-`{-~\r\t]+", "")), "\n")
     return F.transform(lines, lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
 
 
