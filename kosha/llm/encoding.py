@@ -14,7 +14,7 @@ import numpy as np
 from kosha.llm.words import _BYTE, Words, runs, span_hashes, split_words, text_bytes
 
 MAX_PIECES = 1_500_000
-ENCODE_BYTES = 1 << 20
+ENCODE_BYTES = 1 << 17
 
 # UTF-8 forms of the white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000 to U+200A,
 # U+2028, U+2029, U+202F, U+205F and U+3000.
@@ -61,39 +61,44 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.keys = np.zeros(0, np.uint64)  # sorted hashes of known pieces
+        self.slots = np.zeros(0, np.int32)  # where each key's piece ends in ``ends``
         self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1 << 16, np.int64)
+        self.ends = np.zeros(1, np.int64)
 
-    def _encode(self, keys: list[int], pieces: list[bytes]) -> None:
+    def _encode(self, keys: np.ndarray, pieces: list[bytes]) -> None:
         """Encode new pieces in batches of bounded size and remember their ids."""
         size = np.cumsum([len(p) for p in pieces]) // ENCODE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(pieces)]
+        used, ends = int(self.ends[-1]), [self.ends]
         for a, b in zip(cuts, cuts[1:]):
             texts = [p.decode("utf-8", "replace") for p in pieces[a:b]]
             found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            n = len(self.slots)
-            used = int(self.ends[n - 1]) if n else 0
-            ends = used + np.cumsum([len(x) for x in found])
-            self.ids = _grown(self.ids, int(ends[-1]))
-            self.ends = _grown(self.ends, n + len(found))
-            self.ids[used : ends[-1]] = np.fromiter((i for x in found for i in x), np.uint32, int(ends[-1]) - used)
-            self.ends[n : n + len(found)] = ends
-            self.slots.update(zip(keys[a:b], range(n, n + len(found))))
+            ends.append(used + np.cumsum([len(x) for x in found]))
+            end = int(ends[-1][-1])
+            self.ids = _grown(self.ids, end)
+            self.ids[used:end] = np.fromiter((i for x in found for i in x), np.uint32, end - used)
+            used = end
+        at = np.searchsorted(self.keys, keys)
+        self.slots = np.insert(self.slots, at, np.arange(len(self.ends), len(self.ends) + len(keys)))
+        self.keys = np.insert(self.keys, at, keys)
+        self.ends = np.concatenate(ends)
 
     def lookup(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each piece begin in ``self.ids``, and how many there are."""
-        if len(self.slots) > MAX_PIECES:
+        if len(self.keys) > MAX_PIECES:
             self.forget()
-        hashes, at, back = np.unique(
+        keys, at, back = np.unique(
             span_hashes(_BYTE[words.data], words.starts, words.ends), return_index=True, return_inverse=True
         )
-        keys = hashes.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.slots]
-        if new:
-            self._encode([keys[i] for i in new], [words.text(at[i], at[i]) for i in new])
-        slot = np.fromiter((self.slots[k] for k in keys), np.int64, len(keys))[back]
-        begin = np.where(slot > 0, self.ends[slot - 1], 0)
+        place = np.searchsorted(self.keys, keys)
+        new = np.ones(len(keys), bool)
+        inside = place < len(self.keys)
+        new[inside] = self.keys[place[inside]] != keys[inside]
+        if new.any():
+            self._encode(keys[new], [words.text(i, i) for i in at[new].tolist()])
+        slot = self.slots[np.searchsorted(self.keys, keys)][back]
+        begin = self.ends[slot - 1]
         return begin, self.ends[slot] - begin
 
 
