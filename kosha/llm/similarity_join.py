@@ -56,22 +56,58 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """The rarest shingles of each text: any similar set shares one of its own rarest with them."""
+    """The rarest shingles of each text, and a bitmap of all.
+
+    Any similar set has one of these shingles among its own rarest.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            keys = []
+            keys, bits = [], []
             for s in shingle_sets(batch.column("text"), words):
+                bits.append(parity_bits(s))
                 size = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                 keys.append(s[np.argsort(shared.value[s % COUNTERS], kind="stable")[:size]].view(np.int64))
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(keys))], ["doc_id", "keys"]
+                [batch.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate(keys)), pa.array(bits, pa.binary())],
+                ["doc_id", "keys", "bits"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(rarest, f"doc_id {kind}, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(rarest, f"doc_id {kind}, keys array<long>, bits binary")
+
+
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """One bit for each slot that an odd number of the set's shingles fall into.
+
+    There are about as many slots as shingles, in a power of two. Two bitmaps differ in at most
+    as many bits as their sets differ in shingles.
+    """
+    slots = max(64, 1 << max(len(shingles) - 1, 0).bit_length())
+    odd = np.bincount((shingles % np.uint64(slots)).astype(np.int64), minlength=slots) % 2
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def may_link(sizes: np.ndarray, bitmaps: list[bytes], percent: int) -> np.ndarray:
+    """For each set, whether its bitmap allows a link with any other set."""
+    found = np.zeros(len(sizes), bool)
+    order = np.argsort(sizes, kind="stable")
+    length = np.array([len(b) for b in bitmaps])
+    for level in sorted(set(length.tolist())):
+        # Similar sizes have bitmaps of equal length or of twice the length, folded here.
+        at = order[(length[order] == level) | (length[order] == 2 * level)]
+        rows = [np.frombuffer(bitmaps[i], np.uint64).reshape(-1, level // 8) for i in at]
+        bits, size = np.stack([r[0] ^ r[1] if len(r) == 2 else r[0] for r in rows]), sizes[at]
+        low = np.searchsorted(100 * size, percent * size)
+        for i, a in enumerate(low.tolist()):
+            differing = np.bitwise_count(bits[a:i] ^ bits[i]).sum(1, dtype=np.int64)
+            total = size[a:i] + size[i]
+            close = np.flatnonzero((100 + percent) * differing <= (100 - percent) * total)
+            if len(close):
+                found[at[i]] = found[at[close + a]] = True
+    return found
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -159,6 +195,19 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         .select("doc_id", "pivot", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
 
+    def screen(group: pa.Table) -> pa.Table:
+        bitmaps = [b.as_py() for b in group.column("bits")]
+        keep = may_link(group.column("n").to_numpy().astype(np.int64), bitmaps, percent)
+        return group.select(["doc_id", "pivot", "low", "high"]).filter(pa.array(keep))
+
+    # Most groups only share a passage. Their small bitmaps show that, and no set is fetched.
+    placed = stored(
+        placed.join(keys.select("doc_id", "n", "bits"), "doc_id")
+        .groupBy("pivot", "low", "high")
+        .applyInArrow(screen, placed.schema),
+        "close-members",
+    )
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             yield pa.record_batch(
@@ -172,7 +221,7 @@ def similar_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
         a, b = zip(*pairs) if pairs else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    wanted = mark_likely(docs.select("doc_id", "text"), members, "doc_id", "wanted").where("wanted")
+    wanted = mark_likely(docs.select("doc_id", "text"), placed, "doc_id", "wanted").where("wanted")
     edges = (
         wanted.select("doc_id", "text")
         .mapInArrow(sets, "doc_id long, shingles binary")
