@@ -64,7 +64,7 @@ def unframe(block: bytes) -> bytes:
         at = end + 4 + size
 
 
-def records(page_id: int, url: str, payload: bytes, digest: str, original: int | None, date: str) -> Iterator[bytes]:
+def records(page_id: int | None, url: str, payload: bytes, digest: str, original: int | None, date: str) -> Iterator[bytes]:
     """The WARC records of one page: a response with its continuations, or a revisit."""
     about = {
         "WARC-Date": date,
@@ -72,6 +72,7 @@ def records(page_id: int, url: str, payload: bytes, digest: str, original: int |
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
     }
+    page_id = "" if page_id is None else page_id
     name = f"<urn:page:{page_id}>"
     if original is not None:
         own = {"WARC-Type": "revisit", "WARC-Record-ID": name, "WARC-Refers-To": f"<urn:page:{original}>", "WARC-Profile": PROFILE}
@@ -100,7 +101,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, d
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one with the largest id
     is stored and the others refer to it. A null html is an empty payload, a null url an empty
-    address; other columns are ignored. Ids identify pages and must not be null.
+    address; other columns are ignored. Null and repeated ids are archived as they are, but
+    pages of several segments can then not be told apart and are read back without payload.
     """
     rows = pages.select(
         "page_id", F.coalesce("url", F.lit("")).alias("url"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")
@@ -154,7 +156,8 @@ def parse_archive(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _page_id(name: str | None) -> int | None:
-    return int(name.strip("<>").split(":")[2]) if name else None
+    number = name.strip("<>").split(":")[2] if name else ""
+    return int(number) if number else None
 
 
 def _parsed(headers: dict[str, str], block: bytes) -> tuple:
