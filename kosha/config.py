@@ -104,6 +104,7 @@ class ReportConfig:
 
     # Random-forest stress-risk model.
     num_trees: int = 100
+    training_partitions: int = 16
     max_depth: int = 5
     seed: int = 42
     test_share: float = 0.2

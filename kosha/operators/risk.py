@@ -84,8 +84,8 @@ def _forest(config: ReportConfig) -> Pipeline:
 def fit(training: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> PipelineModel:
     """Fit the forest on the rows not held out.
 
-    Rows are sorted by key within their partitions so the per-partition bootstrap sees the
-    same order in every run.
+    Rows are dealt by key into a fixed number of partitions and sorted there, so the bootstrap
+    of each partition sees the same rows in the same order whatever the cluster's layout.
     """
     train = (
         training.where(~held_out(config))
@@ -94,6 +94,7 @@ def fit(training: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> PipelineM
             F.col("label").cast("double").alias("label", metadata=_LABEL_META),
             "row_seq",
         )
+        .repartition(config.training_partitions, "row_seq")
         .sortWithinPartitions("row_seq")
     )
     if train.limit(1).count() == 0:

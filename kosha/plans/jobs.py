@@ -18,7 +18,6 @@ from kosha.plans import daily_report
 from kosha.operators import anomalies, approx, features, profiles, profiling, quality, reports, risk
 from kosha.session import run_dir
 from kosha.sources import landing, tables
-from kosha.sources.schema import TRANSACTION_COLUMNS
 from kosha.streaming import backfill
 from kosha.streaming import drops as drops_state
 
@@ -57,7 +56,7 @@ def scored_history(spark: SparkSession, tables_dir: str, config: ReportConfig =
 
 
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_history(spark, tables_dir).select(*TRANSACTION_COLUMNS)
+    return clean_history(spark, tables_dir)
 
 
 def load_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,9 +349,8 @@ def _streamed_ledger(spark: SparkSession, tables_dir: str, state_dir: str | None
     drops_state.run_stream(
         spark,
         ledger,
-        tables_dir,
+        tables.table_path(tables_dir, tables.DROP_TABLE),
         os.path.join(ledger.dir, "_stream_checkpoint"),
-        file_glob=os.path.basename(tables.table_path(tables_dir, tables.DROP_TABLE)),
     )
     return ledger
 
@@ -369,11 +367,11 @@ def stream_dedup_drops(spark: SparkSession, tables_dir: str, state_dir: str | No
 
 
 def stream_monthly_trend(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return _streamed_ledger(spark, tables_dir, state_dir).monthly_trend()
+    return _streamed_ledger(spark, tables_dir, state_dir).published("trend_table", ["year", "month"])
 
 
 def stream_stressed_clients(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return _streamed_ledger(spark, tables_dir, state_dir).stressed_clients()
+    return _streamed_ledger(spark, tables_dir, state_dir).published("stressed_table", ["client_id"])
 
 
 def drop_quality_audit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -388,19 +386,26 @@ def report_backfill_by_drop_day(spark: SparkSession, tables_dir: str) -> DataFra
 # Landed CSV files
 
 
-def landing_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.parsed_rows(landing.parse(tables.landing_lines(spark, tables_dir)))
+def _loaded_landing(spark: SparkSession, tables_dir: str, table_dir: str | None) -> landing.LandingLoader:
+    """Load the landed files that ``table_dir`` does not hold yet."""
+    loader = landing.LandingLoader(spark, table_dir or run_dir(spark, "landing"))
+    loader.load(tables.landing_lines(spark, tables_dir))
+    return loader
+
 
+def landing_csv_ingest(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load the landed files into a typed table; return its rows."""
+    return _loaded_landing(spark, tables_dir, table_dir).rows()
 
-def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return landing.quarantined(landing.parse(tables.landing_lines(spark, tables_dir)))
+
+def landing_quarantine(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load the landed files; return the lines that could not be parsed."""
+    return _loaded_landing(spark, tables_dir, table_dir).quarantine()
 
 
 def landing_file_manifest(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Load the landed files into a typed table with quarantine; return the manifest."""
-    loader = landing.LandingLoader(spark, table_dir or run_dir(spark, "landing"))
-    loader.load(tables.landing_lines(spark, tables_dir))
-    return loader.loaded_files()
+    """Load the landed files; return the manifest of all loaded ones."""
+    return _loaded_landing(spark, tables_dir, table_dir).loaded_files()
 
 
 # ---------------------------------------------------------------------------------------------

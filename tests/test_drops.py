@@ -10,17 +10,17 @@ from helpers import normalised
 from kosha.plans import jobs
 from kosha.sources import tables
 from kosha.streaming import backfill
-from kosha.streaming.drops import DropLedger, merge_by_day, run_stream
+from kosha.streaming.drops import DropLedger, merge_by_day, run_stream, unseen
 
 
 def test_stream_cut_into_files_equals_one_batch(spark, sf_small, scratch):
     drops = tables.drops(spark, sf_small)
-    # Split the drop table into one file per drop day, as daily files land.
+    # Split the drop table into files of six drop days each, in order of arrival.
     src = os.path.join(scratch, "landing")
     drops.repartition("drop_date").write.partitionBy("drop_date").parquet(src + "_parts")
     days = [r.drop_date for r in drops.select("drop_date").distinct().orderBy("drop_date").collect()]
-    for d in days:
-        part = spark.read.parquet(src + "_parts").where(F.col("drop_date") == d)
+    for d in days[::6]:
+        part = spark.read.parquet(src + "_parts").where(F.datediff("drop_date", F.lit(d)).between(0, 5))
         part.select(*drops.columns).coalesce(1).write.parquet(os.path.join(src, f"day={d.isoformat()}"))
 
     per_file = DropLedger(spark, os.path.join(scratch, "a"))
@@ -48,3 +48,41 @@ def test_day_merge_is_repeatable_and_matches_backfill(spark, sf_small, scratch):
     last = kpis.orderBy(F.col("drop_date").desc()).first()
     assert last.total_transactions == n
     assert merged.where("drop_date is not null").count() > 0
+
+
+def test_drop_table_as_a_folder_of_shuffled_files(spark, sf_small, scratch):
+    tables.history(spark, sf_small).write.parquet(os.path.join(scratch, "card_txns.parquet"))
+    drops = tables.drops(spark, sf_small)
+    drops.repartition(4, F.xxhash64("row_seq")).write.parquet(os.path.join(scratch, "txn_daily_drop.parquet"))
+    for job in (jobs.stream_dedup_drops, jobs.stream_monthly_trend, jobs.stream_stressed_clients, jobs.drop_quality_audit):
+        folder, file = job(spark, scratch).collect(), job(spark, sf_small).collect()
+        assert folder and normalised(folder) == normalised(file)
+
+
+def test_result_tables_follow_each_batch(spark, sf_small, scratch):
+    drops = tables.drops(spark, sf_small)
+    day = sorted(r.drop_date for r in drops.select("drop_date").distinct().collect())[10]
+    ledger = DropLedger(spark, scratch)
+    ledger.bootstrap(tables.history(spark, sf_small))
+    merged = tables.history(spark, sf_small)
+    for batch_id, part in enumerate((drops.where(F.col("drop_date") <= day), drops.where(F.col("drop_date") > day))):
+        for _ in range(2):  # a replay changes nothing
+            ledger.apply(part, batch_id)
+            ledger.publish(batch_id)
+        merged = merged.unionByName(part, allowMissingColumns=True)
+        rows = merged.toPandas().sort_values("row_seq").drop_duplicates("transaction_id")
+        rows = rows[(rows.amount > 0) & rows.date.notna()]
+        months = rows.groupby([rows.date.map(lambda d: d.year), rows.date.map(lambda d: d.month)]).client_id.nunique()
+        got = {(r.year, r.month): r.unique_clients for r in ledger.published("trend_table", ["year", "month"]).collect()}
+        assert got == months.to_dict()
+        stressed = rows[(rows.total_debt / rows.yearly_income > 0.4) & (rows.credit_score < 670) & (rows.yearly_income < 400000)]
+        listed = {r.client_id for r in ledger.published("stressed_table", ["client_id"]).collect()}
+        assert listed == set(stressed.client_id.dropna().astype("int64"))
+
+
+def test_merge_leaves_the_history_ids_in_place(spark, sf_small, scratch):
+    spark.range(2_000_000).selectExpr("id as transaction_id").write.parquet(os.path.join(scratch, "ids"))
+    tables.drops(spark, sf_small).dropDuplicates(["transaction_id"]).write.parquet(os.path.join(scratch, "batch"))
+    seen, batch = (spark.read.parquet(os.path.join(scratch, n)) for n in ("ids", "batch"))
+    plan = unseen(batch, seen)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "BroadcastHashJoin" in plan

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from kosha.config import ReportConfig
 from kosha.operators import risk
 from kosha.plans import jobs
 
@@ -70,3 +71,10 @@ def test_empty_training_set_is_a_clear_error(spark, trained):
     _, training, _ = trained
     with pytest.raises(risk.EmptyTrainingSet):
         risk.fit(training.limit(0))
+
+
+def test_fit_does_not_depend_on_cluster_layout(spark, trained):
+    _, training, _ = trained
+    config = ReportConfig(num_trees=5)
+    trees = lambda n: risk.fit(training.repartition(n), config).stages[-1].toDebugString.split("\n", 1)[1]
+    assert trees(3) == trees(7)
