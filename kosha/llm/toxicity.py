@@ -48,23 +48,28 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(toxic: np.ndarray, texts: list[list[np.ndarray]], ridge: float = 3e-5, steps: int = 150) -> tuple[np.ndarray, float]:
+def fit(toxic: np.ndarray, sentences: pa.Array, ridge: float = 3e-5, steps: int = 150) -> tuple[np.ndarray, float]:
     """Word weights and a bias, by gradient steps on the noisy-or likelihood.
 
-    ``texts`` holds the word slots of each sentence of each text. Words that are
+    ``sentences`` holds the word slots of each sentence of each text. Words that are
     not clearly more frequent in toxic texts keep weight 0.
     """
     weights = np.zeros(SLOTS, np.float32)
-    parts = [s for t in texts for s in t]
-    if not parts or not toxic.any():
+    inner = sentences.flatten()
+    n, count = len(sentences), len(inner)
+    if not count or not toxic.any():
         return weights, -12.0
-    slots = np.concatenate(parts)
-    sentence = np.repeat(np.arange(len(parts)), [len(s) for s in parts])
-    text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    pairs = np.sort(text[sentence] * SLOTS + slots)
+    slots = inner.flatten().to_numpy()
+    sentence = np.repeat(np.arange(count, dtype=np.int32), inner.value_lengths().to_numpy())
+    text = np.repeat(np.arange(n), sentences.value_lengths().to_numpy())
+    pairs = text[sentence]
+    pairs *= SLOTS
+    pairs += slots
+    pairs.sort()
     pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
     seen = np.bincount(pairs % SLOTS, minlength=SLOTS)
     blamed = np.bincount(pairs[toxic[pairs // SLOTS]] % SLOTS, minlength=SLOTS)
+    del pairs
     common = 1 + np.flatnonzero(blamed[1:] >= 2 + 3 * toxic.mean() * seen[1:])
     index = np.full(SLOTS, -1, np.int32)
     index[common] = np.arange(len(common))
@@ -74,11 +79,11 @@ def fit(toxic: np.ndarray, texts: list[list[np.ndarray]], ridge: float = 3e-5, s
     w[-1] = -6
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for t in range(1, steps + 1):
-        p = _sigmoid(np.bincount(sentence, w[word], len(parts)) + w[-1])
-        none = np.exp(np.bincount(text, np.log1p(-p), len(texts)))
+        p = _sigmoid(np.bincount(sentence, w[word], count) + w[-1])
+        none = np.exp(np.bincount(text, np.log1p(-p), n))
         # Pull on each sentence: its own p where the text is clean, its share of blame where not.
         pull = np.where(toxic[text], -p * (none / np.maximum(1 - none, 1e-9))[text], p)
-        grad = np.append(np.bincount(word, pull[sentence], len(common)), pull.sum()) / len(texts)
+        grad = np.append(np.bincount(word, pull[sentence], len(common)), pull.sum()) / n
         grad[:-1] += ridge * w[:-1]
         mean = 0.9 * mean + 0.1 * grad
         square = 0.99 * square + 0.01 * grad**2
@@ -124,8 +129,7 @@ def score_toxicity(
         .mapInArrow(slots, "toxic int, sentences array<array<int>>")
         .toArrow()
     )
-    texts = [[np.asarray(s.values) for s in t.values] if len(t) else [] for t in rows["sentences"]]
-    model = docs.sparkSession.sparkContext.broadcast(fit(rows["toxic"].to_numpy() > 0, texts))
+    model = docs.sparkSession.sparkContext.broadcast(fit(rows["toxic"].to_numpy() > 0, rows["sentences"].combine_chunks()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, bias = model.value
