@@ -1,223 +1,125 @@
 """Exact and approximate quantiles that scale past one task's memory.
 
 Spark's exact ``percentile`` aggregate merges every distinct value into a single task, which
-does not survive a table of billions of distinct amounts. ``exact_quantiles`` instead selects
-the exact order statistics in three distributed passes:
+does not survive a table of billions of distinct amounts. ``exact_quantiles`` finds the exact
+order statistics in the same few steps at every size:
 
-1. ``percentile_approx`` brackets each target rank between two data values (rank error
-   ``n / accuracy``), together with the row count ``n``;
-2. one scan counts, per bracket, the rows below it, the rows inside it and (approximately)
-   its distinct values. A bracket that misses its rank is widened, a bracket that is still
-   too wide is narrowed with another ``percentile_approx`` restricted to it;
-3. rows inside each bracket are counted per distinct value and a window over that bounded
-   set finds the values at ranks ``floor(h)`` and ``ceil(h)`` for ``h = p (n - 1)``.
+1. one scan brackets each wanted rank between two data values with ``percentile_approx``;
+2. one scan counts the rows below and up to the end of each bracket. A bracket that turns out
+   not to hold its rank is opened to all values;
+3. the values inside the brackets are counted and partitioned by range. The row counts of the
+   partitions tell which one holds a rank, and only that one is ranked.
 
 The result is linearly interpolated exactly like ``quantile_cont``: ``x_floor(h) +
-(h - floor(h)) * (x_ceil(h) - x_floor(h))``. Only one row per (column, p) is ever collected.
+(h - floor(h)) * (x_ceil(h) - x_floor(h))`` for ``h = p (n - 1)``.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
-
-_RESULT_SCHEMA = StructType(
-    [
-        StructField("column_name", StringType(), False),
-        StructField("p", DoubleType(), False),
-        StructField("n", LongType(), False),
-        StructField("value", DoubleType(), True),
-    ]
-)
-
-_BRACKET_SCHEMA = StructType(
-    [
-        StructField("column_name", StringType(), False),
-        StructField("bid", LongType(), False),
-        StructField("lo", DoubleType(), False),
-        StructField("hi", DoubleType(), False),
-        StructField("below", LongType(), False),
-        StructField("k0", LongType(), False),
-        StructField("k1", LongType(), False),
-    ]
-)
 
+from kosha.session import stored
 
-def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Stack numeric columns into ``(column_name, v)`` rows of non-null doubles."""
-    doubles = df.select(*[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in columns])
-    stacked = doubles.unpivot([], list(columns), "column_name", "v")
-    return stacked.where(F.col("v").isNotNull())
 
+class Bracket(NamedTuple):
+    """The values ``lo`` to ``hi`` of a column, which hold the ranks around ``h``."""
 
-def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    accuracy: int = 10000,
-    max_bracket_values: int = 200_000,
-    max_rounds: int = 6,
-) -> DataFrame:
-    """Exact interpolated quantiles of each column over its non-null values.
+    column: str
+    p: float
+    h: float
+    lo: float
+    hi: float
+    below: int = 0
 
-    Returns ``(column_name, p, n, value)`` with one row per column and probability; ``value``
-    is NULL for a column without values. The number of columns times probabilities is small
-    by construction (a describe over a schema), so per-bracket statistics travel to the driver.
-    """
-    spark = df.sparkSession
-    values = long_values(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _exact_quantiles(spark, values, list(columns), list(probs), accuracy, max_bracket_values, max_rounds)
-    finally:
-        values.unpersist()
+    def inside(self) -> Column:
+        return F.col(self.column).between(self.lo, self.hi)
 
+    def ranks(self) -> tuple[int, int]:
+        return math.floor(self.h), math.ceil(self.h)
 
-def _exact_quantiles(spark, values, columns, probs, accuracy, max_bracket_values, max_rounds) -> DataFrame:
-    eps = 2.0 / accuracy
-    ext = sorted({min(1.0, max(0.0, q)) for p in probs for q in (p - eps, p, p + eps)})
-    stats = {
-        r["column_name"]: r
-        for r in values.groupBy("column_name")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("v", ext, accuracy).alias("approx"),
-        )
-        .collect()
-    }
-
-    # One bracket per (column, p): the value range that must hold ranks k0..k1.
-    brackets: list[dict] = []
-    for c in columns:
-        st = stats.get(c)
-        for p in probs:
-            if st is None or st["n"] == 0:
-                continue
-            n = st["n"]
-            h = p * (n - 1)
-            k0, k1 = math.floor(h), math.ceil(h)
-            approx = dict(zip(ext, st["approx"]))
-            brackets.append(
-                {
-                    "column_name": c,
-                    "p": p,
-                    "n": n,
-                    "h": h,
-                    "k0": k0,
-                    "k1": k1,
-                    "lo": float(approx[min(1.0, max(0.0, p - eps))]),
-                    "hi": float(approx[min(1.0, max(0.0, p + eps))]),
-                    "below": None,
-                }
-            )
-    for i, b in enumerate(brackets):
-        b["bid"] = i
-
-    for _ in range(max_rounds):
-        if not brackets:
-            break
-        checks = _bracket_counts(spark, values, brackets)
-        pending = []
-        for b in brackets:
-            below, inside, distinct = checks[b["bid"]]
-            if below > b["k0"] or below + inside <= b["k1"]:
-                # Missed the rank (only possible when the sketch under-delivers): widen to all.
-                b["lo"], b["hi"], b["below"] = -math.inf, math.inf, None
-                pending.append(None)
-                continue
-            b["below"] = below
-            if distinct > max_bracket_values:
-                pending.append((b, inside))
-        if not pending:
-            break
-        narrow = [x for x in pending if x is not None]
-        if narrow:
-            _narrow(spark, values, narrow, accuracy)
-    else:
-        _final = _bracket_counts(spark, values, brackets)
-        for b in brackets:
-            b["below"] = _final[b["bid"]][0]
-
-    picked = _select(spark, values, brackets)
-    rows = []
-    by_key = {(b["column_name"], b["p"]): b for b in brackets}
-    for c in columns:
-        for p in probs:
-            b = by_key.get((c, p))
-            if b is None:
-                n = stats[c]["n"] if c in stats else 0
-                rows.append((c, float(p), int(n), None))
-                continue
-            x0, x1 = picked[b["bid"]]
-            frac = b["h"] - b["k0"]
-            rows.append((c, float(p), int(b["n"]), x0 + frac * (x1 - x0)))
-    return spark.createDataFrame(rows, _RESULT_SCHEMA)
-
-
-def _bracket_frame(spark, brackets: list[dict]) -> DataFrame:
-    return spark.createDataFrame(
-        [
-            (b["column_name"], b["bid"], b["lo"], b["hi"], b["below"] or 0, b["k0"], b["k1"])
-            for b in brackets
-        ],
-        _BRACKET_SCHEMA,
-    )
 
+def _double(column: str) -> Column:
+    """The column as a double, with NaN read as missing."""
+    return F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double"))
 
-def _bracket_counts(spark, values: DataFrame, brackets: list[dict]) -> dict[int, tuple[int, int, int]]:
-    """Per bracket: rows below it, rows inside it, approximate distinct values inside it."""
-    # One row per (column, probability): a handful of rows, broadcast by construction.
-    bdf = F.broadcast(_bracket_frame(spark, brackets).select("column_name", "bid", "lo", "hi"))
-    joined = values.join(bdf, "column_name")
-    inside = (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))
-    out = joined.groupBy("bid").agg(
-        F.count_if(F.col("v") < F.col("lo")).alias("below"),
-        F.count_if(inside).alias("inside"),
-        F.approx_count_distinct(F.when(inside, F.col("v"))).alias("distinct"),
-    )
-    return {r["bid"]: (r["below"], r["inside"], r["distinct"]) for r in out.collect()}
 
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = 10000) -> DataFrame:
+    """Exact interpolated quantiles of each column over its non-null values.
 
-def _narrow(spark, values: DataFrame, narrow: list[tuple[dict, int]], accuracy: int) -> None:
-    """Shrink wide brackets with a sketch over the rows inside each of them."""
+    Returns ``(column_name, p, n, value)`` with one row per column and probability; ``value``
+    is NULL for a column without values. ``df`` is scanned three times, so a costly one should
+    be stored first.
+    """
+    values = df.select(*[_double(c).alias(c) for c in columns])
     eps = 2.0 / accuracy
-    bdf = F.broadcast(_bracket_frame(spark, [b for b, _ in narrow]).select("column_name", "bid", "lo", "hi"))
-    rows = values.join(bdf, "column_name").where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    targets = {}
-    for b, inside in narrow:
-        q0 = (b["k0"] - b["below"]) / max(inside - 1, 1)
-        q1 = (b["k1"] - b["below"]) / max(inside - 1, 1)
-        targets[b["bid"]] = (min(1.0, max(0.0, q0 - eps)), min(1.0, max(0.0, q1 + eps)))
-    qs = sorted({q for pair in targets.values() for q in pair})
-    got = rows.groupBy("bid").agg(F.percentile_approx("v", qs, accuracy).alias("a")).collect()
-    for r in got:
-        b = next(x for x, _ in narrow if x["bid"] == r["bid"])
-        a = dict(zip(qs, r["a"]))
-        lo_q, hi_q = targets[r["bid"]]
-        b["lo"], b["hi"], b["below"] = float(a[lo_q]), float(a[hi_q]), None
-
-
-def _select(spark, values: DataFrame, brackets: list[dict]) -> dict[int, tuple[float, float]]:
-    """Values at ranks k0 and k1 of each bracket, from per-value counts inside it."""
-    if not brackets:
-        return {}
-    bdf = F.broadcast(_bracket_frame(spark, brackets))
-    inside = values.join(bdf, "column_name").where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-    counted = inside.groupBy("bid", "below", "k0", "k1", "v").agg(F.count(F.lit(1)).alias("c"))
-    # Each window partition holds one bracket's distinct values, bounded by max_bracket_values.
-    w = Window.partitionBy("bid").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("cum", F.sum("c").over(w))
-    first = F.col("below") + F.col("cum") - F.col("c")
-    last = F.col("below") + F.col("cum") - 1
-    out = ranked.groupBy("bid").agg(
-        F.max(F.when((first <= F.col("k0")) & (F.col("k0") <= last), F.col("v"))).alias("x0"),
-        F.max(F.when((first <= F.col("k1")) & (F.col("k1") <= last), F.col("v"))).alias("x1"),
+    sides = [min(1.0, max(0.0, q)) for p in probs for q in (p - eps, p + eps)]
+    stats = values.agg(
+        *[F.struct(F.count(c).alias("n"), F.percentile_approx(c, sides, accuracy).alias("q")).alias(c) for c in columns]
+    ).first()
+    brackets = [
+        Bracket(c, p, p * (stats[c].n - 1), *stats[c].q[2 * j : 2 * j + 2])
+        for c in columns
+        for j, p in enumerate(probs)
+        if stats[c].n
+    ]
+    found = _interpolated(values, _checked(values, brackets)) if brackets else {}
+    rows = [(c, float(p), stats[c].n, found.get((c, p))) for c in columns for p in probs]
+    return df.sparkSession.createDataFrame(rows, "column_name string, p double, n long, value double")
+
+
+def _checked(values: DataFrame, brackets: list[Bracket]) -> list[Bracket]:
+    """Brackets with the number of rows below them, each certain to hold its ranks."""
+    counts = values.agg(
+        *[F.struct(F.count_if(F.col(b.column) < b.lo), F.count_if(F.col(b.column) <= b.hi)).alias(str(i)) for i, b in enumerate(brackets)]
+    ).first()
+    checked = []
+    for b, (below, up_to) in zip(brackets, counts):
+        first, last = b.ranks()
+        holds = below <= first and last < up_to
+        checked.append(b._replace(below=below) if holds else b._replace(lo=-math.inf, hi=math.inf))
+    return checked
+
+
+def _interpolated(values: DataFrame, brackets: list[Bracket]) -> dict[tuple[str, float], float]:
+    """The quantile of each bracket, by column and probability."""
+    spark = values.sparkSession
+    hits = [F.when(b.inside(), F.struct(F.lit(i).alias("bracket"), F.col(b.column).alias("value"))) for i, b in enumerate(brackets)]
+    counted = stored(
+        values.select(F.inline(F.array_compact(F.array(*hits))))
+        .groupBy("bracket", "value")
+        .agg(F.count("*").alias("c"))
+        .repartitionByRange("bracket", "value")
+        .withColumn("part", F.spark_partition_id()),
+        "quantile-brackets",
+    )
+    # One row per bracket and partition, whatever the number of values.
+    sizes = counted.groupBy("bracket", "part").agg(F.sum("c").alias("c")).orderBy("bracket", "part").collect()
+    before = [b.below for b in brackets]
+    wanted = []
+    for bracket, part, c in sizes:
+        for k in set(brackets[bracket].ranks()):
+            if before[bracket] <= k < before[bracket] + c:
+                wanted.append((bracket, part, k, k - before[bracket]))
+        before[bracket] += c
+    ranks = F.broadcast(spark.createDataFrame(wanted, "bracket int, part int, k long, rank long"))
+    up_to = F.sum("c").over(Window.partitionBy("bracket", "part").orderBy("value"))
+    at = (
+        counted.join(ranks, ["bracket", "part"], "left_semi")
+        .withColumn("up_to", up_to)
+        .join(ranks, ["bracket", "part"])
+        .where("rank < up_to and rank >= up_to - c")
     )
-    return {r["bid"]: (r["x0"], r["x1"]) for r in out.collect()}
+    value = {(r.bracket, r.k): r.value for r in at.select("bracket", "k", "value").collect()}
+    out = {}
+    for i, b in enumerate(brackets):
+        low, high = (value[i, k] for k in b.ranks())
+        out[b.column, b.p] = low + (b.h - math.floor(b.h)) * (high - low)
+    return out
 
 
 def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float], accuracy: int = 10000) -> DataFrame:
@@ -225,5 +127,4 @@ def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float], accurac
 
     Each returned value is an actual data value (Greenwald-Khanna summary, merged map-side).
     """
-    v = F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double"))
-    return df.agg(F.percentile_approx(v, list(probs), accuracy).alias("value"))
+    return df.agg(F.percentile_approx(_double(column), list(probs), accuracy).alias("value"))

@@ -26,30 +26,16 @@ def amount_deciles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     ).select(F.col("z.p").cast("double").alias("p"), F.col("z.value").cast("double").alias("value"))
 
 
-def unique_clients_by_month(clean: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Distinct active clients per month: HyperLogLog++ estimates, exact for small months.
+def unique_clients_by_month(clean: DataFrame) -> DataFrame:
+    """Distinct active clients per month, from theta sketches of 16,384 entries.
 
-    With a relative standard deviation of 1%, a 5% error is five deviations away. A month
-    whose estimate is at most ``exact_below`` is recounted exactly; such months are few (one row
-    per calendar month), so their list is broadcast to pick their rows.
+    A sketch counts exactly until it is full; beyond that a 5% error is over six standard
+    deviations away.
     """
-    dated = clean.where(F.col("date").isNotNull()).select(
-        F.year("date").alias("year"), F.month("date").alias("month"), "client_id"
-    )
-    est = dated.groupBy("year", "month").agg(F.approx_count_distinct("client_id", rsd).alias("approx"))
-    small = est.where(F.col("approx") <= exact_below).select("year", "month")
-    exact = (
-        dated.join(F.broadcast(small), ["year", "month"], "left_semi")
-        .groupBy("year", "month")
-        .agg(F.count_distinct("client_id").alias("exact"))
-    )
     return (
-        est.join(exact, ["year", "month"], "left")
-        .select(
-            F.col("year").cast("int").alias("year"),
-            F.col("month").cast("int").alias("month"),
-            F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("approx_clients"),
-        )
+        clean.where(F.col("date").isNotNull())
+        .groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("client_id", 14)).cast("long").alias("approx_clients"))
         .orderBy("year", "month")
     )
 

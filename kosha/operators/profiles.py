@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kosha.functions.rollups import first_non_null
@@ -61,3 +61,33 @@ CLIENT_FIRST_PROFILE_SQL = CLEAN_ROWS_SQL + (
     + ", arg_min(merchant_city, row_seq) FILTER (WHERE merchant_city IS NOT NULL) AS city"
     + ", count(*) AS txn_rows FROM clean WHERE client_id IS NOT NULL GROUP BY client_id"
 )
+
+
+# Zero-width characters, which are invisible in a city's name.
+_INVISIBLE = "\u200b\u200c\u200d\u2060\ufeff"
+
+
+def city_spellings(clean: DataFrame) -> DataFrame:
+    """Each spelling of a city with the commonest one that differs only in case or spacing.
+
+    Rows are counted per spelling first, so the ranking sees one row per spelling.
+    """
+    counts = clean.where("merchant_city is not null").groupBy("merchant_city").agg(F.count("*").alias("row_count"))
+    visible = F.translate("merchant_city", _INVISIBLE, "")
+    key = F.lower(F.upper(F.trim(F.regexp_replace(visible, r"(?U)\s+", " "))))
+    commonest = Window.partitionBy(key).orderBy(F.desc("row_count"), "merchant_city")
+    return counts.select("merchant_city", F.first("merchant_city").over(commonest).alias("canonical_city"), "row_count")
+
+
+CITY_SPELLINGS_SQL = (
+    CLEAN_ROWS_SQL
+    + r"""
+, spellings AS (
+  SELECT merchant_city, count(*) AS row_count,
+    lower(trim(regexp_replace(regexp_replace(merchant_city, '[\x{200B}-\x{200D}\x{2060}\x{FEFF}]', '', 'g'), '[\s\pZ]+', ' ', 'g'))) AS key
+  FROM clean WHERE merchant_city IS NOT NULL GROUP BY merchant_city
+)
+SELECT merchant_city, first_value(merchant_city) OVER (PARTITION BY key ORDER BY row_count DESC, merchant_city), row_count
+FROM spellings
+"""
+)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kosha.config import DEFAULT_CONFIG, ReportConfig
 from kosha.functions.numeric import count_if
-from kosha.sources.schema import ORDER_COLUMN, TRANSACTION_COLUMNS
+from kosha.sources.schema import ORDER_COLUMN, SOURCE_COLUMNS, TRANSACTION_COLUMNS
 
 
 def timestamp_literal(ts: dt.datetime) -> Column:
@@ -70,6 +70,30 @@ def duplicate_id_count(raw: DataFrame, key: str = "transaction_id") -> DataFrame
     )
 
 
+def dedup_loss(raw: DataFrame) -> DataFrame:
+    """Per source column, how many removed repeats differ there from the row that was kept.
+
+    Repeats that differ nowhere are resends; others may be transactions lost to a reused id.
+    """
+    columns = [c for c in SOURCE_COLUMNS if c != "transaction_id"]
+    kept = dedup_keep_first(raw).select(
+        F.col("transaction_id").alias("_id"), F.col(ORDER_COLUMN).alias("_order"), F.struct(*columns).alias("_kept")
+    )
+    removed = raw.join(kept, F.col("transaction_id").eqNullSafe(F.col("_id"))).where(F.col(ORDER_COLUMN) > F.col("_order"))
+    counts = []
+    for c in columns:
+        differs = ~F.col(c).eqNullSafe(F.col(f"_kept.{c}"))
+        counts.append(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.count("*").alias("removed_rows"),
+                F.count_if(differs).alias("differing_rows"),
+                F.count_if(differs & F.col("transaction_id").isNull()).alias("differing_null_ids"),
+            )
+        )
+    return removed.agg(F.array(*counts).alias("c")).select(F.inline("c"))
+
+
 def null_cells(columns: list[str], where: Column | None = None) -> Column:
     """Number of NULL cells over ``columns`` (optionally only in rows matching ``where``)."""
     total = None
@@ -93,13 +117,15 @@ _CHECKS = [
 ]
 
 
-def audit_counts(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def audit_counts(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG, deduped: DataFrame | None = None) -> DataFrame:
     """One row with every count the cleaning step reports.
 
+    A caller that has the deduplicated rows already passes them as ``deduped``.
+
     The deduplicated rows are aggregated once; the clean-row counts are conditional counts
     over them, so the whole audit costs the dedup shuffle plus one aggregation.
     """
-    deduped = dedup_keep_first(raw)
+    deduped = dedup_keep_first(raw) if deduped is None else deduped
     ok = valid_amount()
     audited = [c for c in TRANSACTION_COLUMNS if c != ORDER_COLUMN]
     invalid_score = (F.col("credit_score") < config.credit_min) | (F.col("credit_score") > config.credit_max)
@@ -126,13 +152,13 @@ def audit_counts(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataF
     )
 
 
-def quality_report(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def quality_report(raw: DataFrame, config: ReportConfig = DEFAULT_CONFIG, deduped: DataFrame | None = None) -> DataFrame:
     """The cleaning findings as ``(position, check, action, row_count)`` rows.
 
     The first five findings appear only when non-zero; null_cells, rows_removed and
     rows_remaining always do. Findings are reported, never fatal.
     """
-    counts = audit_counts(raw, config)
+    counts = audit_counts(raw, config, deduped)
     shown = []
     for check, _, col, always in _CHECKS:
         shown.append(F.lit(True) if always else (F.col(col) > 0))
@@ -190,3 +216,18 @@ SELECT count(*) - count(DISTINCT transaction_id)
        - max(CASE WHEN transaction_id IS NULL THEN 1 ELSE 0 END) AS duplicate_rows
 FROM card_txns
 """
+
+_DIFFERENCES = " UNION ALL ".join(
+    f"""SELECT '{c}', count(*), count_if(r.{c} IS DISTINCT FROM k.{c}),
+  count_if(r.{c} IS DISTINCT FROM k.{c} AND r.transaction_id IS NULL) FROM pairs"""
+    for c in SOURCE_COLUMNS
+    if c != "transaction_id"
+)
+DEDUP_LOSS_SQL = (
+    CLEAN_ROWS_SQL
+    + """, pairs AS (
+  SELECT r, k FROM raw r JOIN dedup k ON r.transaction_id IS NOT DISTINCT FROM k.transaction_id AND r.row_seq > k.row_seq
+)
+"""
+    + _DIFFERENCES
+)

@@ -1,9 +1,9 @@
 """The daily savings report, end to end, and its published tables.
 
 Order of work: read with a declared schema, clean, compute the two table-wide statistics,
-enrich, train and score the risk model, then publish. The clean table is checkpointed to the
-shared folder (reliable, so a lost executor does not replay the dedup shuffle), and the
-detail table is written first and read back, so the eleven outputs and the model all share
+enrich, train and score the risk model, then publish. The deduplicated rows are stored in the
+shared folder (so a lost executor does not replay the dedup shuffle) and serve the clean rows,
+the audit and the metrics; the detail table is written first and read back, so the eleven outputs and the model all share
 one materialised lineage instead of re-running it per table.
 
 Every table is replaced as a whole (``overwrite`` with static partition mode), so a rerun
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kosha.config import DEFAULT_CONFIG, ReportConfig
 from kosha.functions.numeric import share_pct
 from kosha.operators import anomalies, features, quality, reports, risk
-from kosha.session import ensure_checkpoint_dir
+from kosha.session import stored
 from kosha.sources.schema import DERIVED_COLUMNS, TRANSACTION_COLUMNS
 
 log = logging.getLogger("kosha.daily_report")
@@ -122,10 +122,10 @@ def summary_tables(detail: DataFrame, config: ReportConfig = DEFAULT_CONFIG) ->
     }
 
 
-def run_metrics(raw: DataFrame, enriched: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+def run_metrics(raw: DataFrame, deduped: DataFrame, enriched: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The counts each stage reports, as ``(stage, metric, value)`` rows."""
     load = quality.load_stats(raw)
-    audit = quality.audit_counts(raw, config).drop("raw_rows")
+    audit = quality.audit_counts(raw, config, deduped).drop("raw_rows")
     tiers = reports.tier_counts(enriched)
     anomaly = anomalies.anomaly_counts(enriched)
     kpis = enriched.agg(
@@ -159,15 +159,22 @@ def run_metrics(raw: DataFrame, enriched: DataFrame, config: ReportConfig = DEFA
     return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
+def append_metrics(metrics: DataFrame, path: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Add the metrics of one run, stamped with its ``as_of``, to the table at ``path``; return them."""
+    computed = metrics.sparkSession.createDataFrame(metrics.collect(), metrics.schema)  # seventeen rows
+    as_of = quality.timestamp_literal(config.as_of)
+    computed.withColumn("as_of", as_of).coalesce(1).write.mode("append").parquet(path)
+    return computed
+
+
 def run_daily_report(
     spark: SparkSession, raw: DataFrame, out_dir: str, config: ReportConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Publish the eleven report tables under ``out_dir``; return ``(table_name, row_count)``."""
-    ensure_checkpoint_dir(spark)
-    clean = quality.clean_transactions(raw).checkpoint(eager=True)
-    enriched = enrich_clean(clean, config)
+    deduped = stored(quality.dedup_keep_first(raw), "first-rows")
+    enriched = enrich_clean(deduped.where(quality.valid_amount()), config)
 
-    findings = quality.quality_report(raw, config)
+    findings = quality.quality_report(raw, config, deduped)
     for r in findings.collect():  # at most eight rows
         log.info("data quality | %s %s %s", r["check"], r["action"], r["row_count"])
     write_table(findings, os.path.join(out_dir, "quality_report"), small=True)
@@ -184,10 +191,7 @@ def run_daily_report(
         counts.append((name, spark.read.parquet(path).count()))
     counts.append(("transaction_data", detail.count()))
 
-    metrics = run_metrics(raw, detail, config).withColumn(
-        "as_of", F.lit(config.as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    )
-    metrics.coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "run_metrics"))
+    append_metrics(run_metrics(raw, deduped, detail, config), os.path.join(out_dir, "run_metrics"), config)
 
     order = {n: i for i, n in enumerate(REPORT_TABLES)}
     counts.sort(key=lambda kv: order[kv[0]])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kosha.config import DEFAULT_CONFIG, ReportConfig
 from kosha.plans import daily_report
 from kosha.operators import anomalies, approx, features, profiles, profiling, quality, reports, risk
-from kosha.session import run_dir
+from kosha.session import run_dir, stored
 from kosha.sources import landing, tables
 from kosha.streaming import backfill
 from kosha.streaming import drops as drops_state
@@ -33,19 +33,27 @@ def clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.clean_transactions(raw_history(spark, tables_dir))
 
 
+def stored_clean_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean rows as a table, for jobs that read them several times."""
+    return stored(clean_history(spark, tables_dir), "clean-rows")
+
+
 def enriched_history(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Clean rows with every derived feature and flag (no model score)."""
-    clean = clean_history(spark, tables_dir)
+    clean = stored_clean_history(spark, tables_dir)
     fence = anomalies.upper_fence_value(clean, config)
     return features.enrich(clean, fence, config)
 
 
 def scored_history(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    return with_features(clean_history(spark, tables_dir), config)
+
+
+def with_features(clean: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Clean rows with every feature and flag but the amount anomaly (which needs the fence).
 
     Unused feature columns cost nothing: Catalyst prunes them from the projection.
     """
-    clean = clean_history(spark, tables_dir)
     df = clean.withColumns(features.calendar_columns()).withColumns(features.segment_columns())
     df = df.withColumn("payment_method", features.payment_method())
     return features.with_scores(df, features.max_income(clean), config)
@@ -67,6 +75,14 @@ def duplicate_id_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_id_count(raw_history(spark, tables_dir))
 
 
+def dedup_loss_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedup_loss(raw_history(spark, tables_dir))
+
+
+def city_spelling_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiles.city_spellings(clean_history(spark, tables_dir))
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality_report(raw_history(spark, tables_dir), DEFAULT_CONFIG)
 
@@ -123,11 +139,11 @@ def tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def amount_iqr_fence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return anomalies.amount_iqr_fence(clean_history(spark, tables_dir))
+    return anomalies.amount_iqr_fence(stored(clean_history(spark, tables_dir).select("amount"), "amounts"))
 
 
 def large_transaction_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = clean_history(spark, tables_dir)
+    clean = stored(clean_history(spark, tables_dir).select("row_seq", "amount"), "amounts")
     fence = anomalies.upper_fence_value(clean)
     return clean.select("row_seq", "amount", features.anomaly_label(fence).alias("txn_anomaly"))
 
@@ -151,7 +167,7 @@ def anomaly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.kpi_values(scored_history(spark, tables_dir))
+    return reports.kpi_values(with_features(stored_clean_history(spark, tables_dir)))
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +302,7 @@ def risk_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trained_model(spark: SparkSession, tables_dir: str, config: ReportConfig = DEFAULT_CONFIG):
     """``(scored rows, training rows, fitted model)`` for the history in ``tables_dir``."""
-    scored = scored_history(spark, tables_dir, config)
+    scored = with_features(stored_clean_history(spark, tables_dir), config)
     training = risk.training_set(scored)
     return scored, training, risk.fit(training, config)
 
@@ -421,8 +437,13 @@ def transaction_data_export(spark: SparkSession, tables_dir: str, out_dir: str |
     return daily_report.read_detail(spark, path)
 
 
-def run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_report.run_metrics(raw_history(spark, tables_dir), enriched_history(spark, tables_dir))
+def run_metrics(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the counts of each stage of this run to the metrics table; return them."""
+    raw = raw_history(spark, tables_dir)
+    deduped = stored(quality.dedup_keep_first(raw), "first-rows")
+    enriched = daily_report.enrich_clean(deduped.where(quality.valid_amount()))
+    path = os.path.join(out_dir or run_dir(spark, "metrics"), "run_metrics")
+    return daily_report.append_metrics(daily_report.run_metrics(raw, deduped, enriched), path)
 
 
 def daily_savings_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -434,7 +455,7 @@ def daily_savings_report(spark: SparkSession, tables_dir: str, out_dir: str | No
 def risk_model_train_and_score(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train, evaluate, save, score and publish the client risk table; return its rows."""
     out = out_dir or run_dir(spark, "risk")
-    scored, _ = daily_report.train_and_score(scored_history(spark, tables_dir), os.path.join(out, "risk_model"))
+    scored, _ = daily_report.train_and_score(with_features(stored_clean_history(spark, tables_dir)), os.path.join(out, "risk_model"))
     path = os.path.join(out, "churn_prediction")
     daily_report.write_table(risk.client_risk(scored), path)
     return spark.read.parquet(path).orderBy(F.col("churn_probability").desc_nulls_last(), F.col("client_id"))

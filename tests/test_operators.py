@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from kosha.config import ReportConfig
 from kosha.functions.numeric import exact_mean_rounded, rnd
+from kosha.functions import quantiles
 from kosha.functions.quantiles import exact_quantiles
-from kosha.operators import anomalies, features, profiling, quality, reports
+from kosha.operators import anomalies, approx, features, profiling, quality, reports
 from kosha.sources.schema import TRANSACTION_SCHEMA
 
 # Made-up transactions covering dedup order, non-positive and NULL amounts, NULL ids, band
@@ -153,6 +154,22 @@ def test_exact_quantiles_small(spark):
     assert fence.upper_fence == 9.25
 
 
+def test_exact_quantiles_survive_a_bracket_without_its_rank(spark):
+    df = spark.range(1001).select(F.col("id").cast("double").alias("x"))
+    missed = quantiles.Bracket("x", 0.5, 500.0, 10.0, 20.0)
+    assert quantiles._interpolated(df, quantiles._checked(df, [missed])) == {("x", 0.5): 500.0}
+
+
+def test_monthly_clients_are_exact_when_few_and_close_when_many(spark):
+    rows = spark.range(60_100).select(
+        F.when(F.col("id") < 100, F.lit("2025-01-31")).otherwise("2025-02-01").cast("date").alias("date"),
+        F.when(F.col("id") % 7 > 0, F.col("id")).alias("client_id"),
+    )
+    got = {r.month: r.approx_clients for r in approx.unique_clients_by_month(rows).collect()}
+    many = sum(1 for i in range(100, 60_100) if i % 7)
+    assert got[1] == sum(1 for i in range(100) if i % 7) and abs(got[2] - many) <= 0.05 * many
+
+
 def test_exact_quantiles_match_numpy_on_skewed_data(spark):
     import numpy as np
 
@@ -162,7 +179,7 @@ def test_exact_quantiles_match_numpy_on_skewed_data(spark):
     rows = [(float(v),) for v in vals] + [(None,)] * 5
     df = spark.createDataFrame(rows, "x double").repartition(7)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 0.999, 1.0]
-    got = {r.p: r.value for r in exact_quantiles(df, ["x"], probs, accuracy=100, max_bracket_values=50).collect()}
+    got = {r.p: r.value for r in exact_quantiles(df, ["x"], probs, accuracy=100).collect()}
     s = np.sort(vals)
     for p in probs:
         h = p * (len(s) - 1)
