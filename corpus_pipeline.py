@@ -14,7 +14,8 @@ from kosha.llm.line_rules import judge
 from kosha.llm.packing import pack
 from kosha.llm.similarity_join import similar_components
 from kosha.llm.substring_dedup import remove_repeats
-from kosha.llm.tables import stored, tokenizer_path, without_ids
+from kosha.llm.tables import tokenizer_path, without_ids
+from kosha.session import stored
 
 
 def _with_text(rows: DataFrame, text: str, columns: list[str]) -> DataFrame:

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kosha.llm.tables import stored, summed_arrays
+from kosha.llm.tables import summed_arrays
 from kosha.llm.words import chunks, span_hashes, split_words, word_hashes
+from kosha.session import stored
 
 STATES = 8
 # Words with at least 1/4096 of all tokens have their own class, so there are at most 4096.

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kosha.llm.components import components
-from kosha.llm.tables import mark_likely, stored, summed_arrays
+from kosha.llm.tables import mark_likely, summed_arrays
 from kosha.llm.words import chunks, mix, shingle_sets
+from kosha.session import stored
 
 # Counters that estimate how common each shingle is. They only order the shingles, so their
 # fixed number bounds memory and never affects which pairs are found.

@@ -20,8 +20,9 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kosha.llm.tables import mark_likely, stored
+from kosha.llm.tables import mark_likely
 from kosha.llm.words import Words, chunks, span_hashes, split_words, window_hashes, word_hashes
+from kosha.session import stored
 
 ANCHOR_WORDS = 12
 

@@ -1,4 +1,4 @@
-"""Intermediate tables in the session's shared folder, and cheap pre-filters by id."""
+"""Cheap pre-filters by id, sums of arrays over partitions, and tokenizer files."""
 
 from __future__ import annotations
 
@@ -8,22 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kosha.session import run_dir
-
 BITMAP_WORDS = 1 << 17
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared folder and read it back.
-
-    Later steps then start from files that survive lost executors, and the planner knows the
-    table's true size when it chooses between joins.
-    """
-    path = run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _slot(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BITMAP_WORDS * 64))
 
