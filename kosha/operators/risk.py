@@ -41,8 +41,11 @@ def _finite(c: str) -> Column:
     return col.isNotNull() & ~F.isnan(col) & (F.abs(col) != float("inf"))
 
 
-def training_set(enriched: DataFrame) -> DataFrame:
-    """Rows whose seven features are all set and finite, with the stress flag as a 0/1 label."""
+def training_set(enriched: DataFrame, *keep: str) -> DataFrame:
+    """Rows whose seven features are all set and finite, with the stress flag as a 0/1 label.
+
+    Columns named in ``keep`` are carried along.
+    """
     ok = None
     for c in RISK_FEATURES:
         ok = _finite(c) if ok is None else ok & _finite(c)
@@ -50,6 +53,7 @@ def training_set(enriched: DataFrame) -> DataFrame:
         "row_seq",
         *RISK_FEATURES,
         F.col("financial_stress_flag").cast("int").alias("label"),
+        *keep,
     )
 
 
@@ -82,14 +86,18 @@ def _forest(config: ReportConfig) -> Pipeline:
 
 
 def fit(training: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> PipelineModel:
-    """Fit the forest on the rows not held out.
+    """Fit the forest on the rows not held out."""
+    return fit_all(training.where(~held_out(config)), config)
+
+
+def fit_all(training: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> PipelineModel:
+    """Fit the forest on all given rows.
 
     Rows are dealt by key into a fixed number of partitions and sorted there, so the bootstrap
     of each partition sees the same rows in the same order whatever the cluster's layout.
     """
     train = (
-        training.where(~held_out(config))
-        .select(
+        training.select(
             *[F.col(c).cast("double").alias(c) for c in RISK_FEATURES],
             F.col("label").cast("double").alias("label", metadata=_LABEL_META),
             "row_seq",
@@ -98,7 +106,7 @@ def fit(training: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> PipelineM
         .sortWithinPartitions("row_seq")
     )
     if train.limit(1).count() == 0:
-        raise EmptyTrainingSet("no training rows: every clean row lacks a finite feature or is held out")
+        raise EmptyTrainingSet("no training rows: every row lacks a finite feature or is held out")
     return _forest(config).fit(train)
 
 
@@ -125,8 +133,8 @@ def accuracy(model: PipelineModel, training: DataFrame, config: ReportConfig = D
     )
 
 
-def score(model: PipelineModel, enriched: DataFrame) -> DataFrame:
-    """Append ``churn_probability`` = 100 x P(stress), one decimal, to every row.
+def score(model: PipelineModel, enriched: DataFrame, digits: int = 1) -> DataFrame:
+    """Append ``churn_probability`` = 100 x P(stress), rounded to ``digits``, to every row.
 
     A missing or infinite feature counts as 0 when scoring, so every clean row gets a score;
     the published feature columns keep their original values.
@@ -139,7 +147,7 @@ def score(model: PipelineModel, enriched: DataFrame) -> DataFrame:
     out = _probability_of_stress(model, filled)
     return out.select(
         *[F.col(_SCORE_PREFIX + c).alias(c) if c in RISK_FEATURES else F.col(c) for c in cols],
-        rnd(F.col("_p1") * 100.0, 1).alias("churn_probability"),
+        rnd(F.col("_p1") * 100.0, digits).alias("churn_probability"),
     )
 
 

@@ -168,10 +168,17 @@ def append_metrics(metrics: DataFrame, path: str, config: ReportConfig = DEFAULT
 
 
 def run_daily_report(
-    spark: SparkSession, raw: DataFrame, out_dir: str, config: ReportConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    raw: DataFrame,
+    out_dir: str,
+    config: ReportConfig = DEFAULT_CONFIG,
+    deduped: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish the eleven report tables under ``out_dir``; return ``(table_name, row_count)``."""
-    deduped = stored(quality.dedup_keep_first(raw), "first-rows")
+    """Publish the eleven report tables under ``out_dir``; return ``(table_name, row_count)``.
+
+    A caller that has stored the deduplicated rows already passes them as ``deduped``.
+    """
+    deduped = stored(quality.dedup_keep_first(raw), "first-rows") if deduped is None else deduped
     enriched = enrich_clean(deduped.where(quality.valid_amount()), config)
 
     findings = quality.quality_report(raw, config, deduped)

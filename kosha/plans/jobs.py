@@ -8,14 +8,16 @@ session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import dataclasses
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha.config import DEFAULT_CONFIG, ReportConfig
-from kosha.plans import daily_report
-from kosha.operators import anomalies, approx, features, profiles, profiling, quality, reports, risk
+from kosha.plans import daily_report, intake
+from kosha.operators import anomalies, approx, features, forecast, profiles, profiling, quality, reports, risk
 from kosha.session import run_dir, stored
 from kosha.sources import landing, tables
 from kosha.streaming import backfill
@@ -461,6 +463,38 @@ def risk_model_train_and_score(spark: SparkSession, tables_dir: str, out_dir: st
     return spark.read.parquet(path).orderBy(F.col("churn_probability").desc_nulls_last(), F.col("client_id"))
 
 
+def full_intake_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the daily report over all three feeds; return where each feed's rows went."""
+    config = dataclasses.replace(DEFAULT_CONFIG, as_of=dt.datetime(2025, 12, 1))
+    return intake.run_full_intake(
+        spark,
+        raw_history(spark, tables_dir),
+        tables.drops(spark, tables_dir),
+        tables.landing_lines(spark, tables_dir),
+        out_dir or run_dir(spark, "full-intake"),
+        config,
+    )
+
+
+def next_month_stress_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast each client's stress for the month after the last full one.
+
+    Publishes the forecast beside what then happened, its quality, and the fitted model.
+    """
+    out = out_dir or run_dir(spark, "stress-forecast")
+    month = forecast.last_full_month()
+    enriched = with_features(stored_clean_history(spark, tables_dir))
+    model = forecast.fit(enriched, month)
+    if model:
+        risk.save(model, os.path.join(out, "model"))
+    merged = backfill.merged_history(raw_history(spark, tables_dir), tables.drops(spark, tables_dir))
+    path = os.path.join(out, "forecast")
+    daily_report.write_table(forecast.with_outcome(forecast.forecast(model, enriched, month), merged, month), path)
+    published = spark.read.parquet(path)
+    daily_report.write_table(forecast.forecast_quality(published), os.path.join(out, "forecast_quality"), small=True)
+    return published
+
+
 # ---------------------------------------------------------------------------------------------
 # Approximate variants (opt-in)
 
