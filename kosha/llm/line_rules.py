@@ -15,6 +15,8 @@ from kosha.session import stored
 
 # Room for 16 million words in a text.
 POSITION_BITS = 24
+# Texts that share 80 % of their windows have about a ninth each for themselves.
+MIN_VARIETY = 0.2
 SPACE = "[ \\t-\\r]+"
 
 
@@ -35,21 +37,39 @@ def _line_keys(text: Column) -> Column:
     return F.transform(lines, lambda x: F.when(F.trim(x) != "", F.xxhash64(F.trim(x))))
 
 
+def _sample(text: Column) -> Column:
+    """The smallest hash of the text's 3-word windows; null without words.
+
+    Two texts have the same one with a chance equal to the share of windows they have in common.
+    """
+    words = _words(F.lower(text))
+    # Bound to a name first, so that the words are split once and not for each window.
+    windows = lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
+    return F.get(F.transform(F.array(words), lambda w: F.array_min(windows(w))), F.lit(0))
+
+
 def frequent_lines(docs: DataFrame, host: str, max_share: float, min_docs: int) -> DataFrame:
     """Per host, the keys of lines in over ``max_share`` of its different texts.
 
-    Copies of one text count once, so a widely copied document is not taken for furniture.
-    ``min_docs`` is the least number of texts that must share a line. One row per host: its
-    list can't hold more than (lines in an average text / ``max_share``) keys.
+    Copies of one text count once, and a line counts only if the texts around it differ: they
+    must have more than ``MIN_VARIETY`` of their windows for themselves. So neither copies nor
+    near copies of a document are taken for furniture. ``min_docs`` is the least number of
+    texts that must share a line. One row per host: its list can't hold more than (lines in an
+    average text / ``max_share``) keys.
     """
     # The null key stands for the text itself: its count is the host's number of texts.
     keys = F.array_union(F.array(F.lit(None).cast("long")), _line_keys(F.col("text")))
     counted = (
-        docs.select(F.col(host).alias("host"), F.xxhash64("text").alias("body"), F.explode(keys).alias("line"))
+        docs.select(F.col(host).alias("host"), F.xxhash64("text").alias("body"), _sample(F.col("text")).alias("sample"), keys.alias("keys"))
+        # Apart from the hashes above, which would otherwise be computed for each line again.
+        .select("host", "body", "sample", F.explode("keys").alias("line"))
         .distinct()
-        .groupBy("host", "line")
+        .groupBy("host", "line", "sample")
         .agg(F.count("*").alias("n"))
-        .where(F.col("line").isNull() | (F.col("n") >= min_docs))
+        .groupBy("host", "line")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("samples"))
+        # The two samples more keep a few near copies from passing by chance.
+        .where(F.col("line").isNull() | ((F.col("n") >= min_docs) & (F.col("samples") >= MIN_VARIETY * F.col("n") + 2)))
     )
     return (
         counted.groupBy("host")

@@ -121,6 +121,21 @@ def test_furniture_lines_go_and_copies_stay(spark):
     assert got[110][1:] == (0, copy)
 
 
+@pytest.mark.parametrize("changed", ["any line", "longest line"])
+def test_near_copies_are_not_furniture(spark, changed):
+    rng = random.Random(4)
+    line = lambda n=12: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    page = lambda: [line() for _ in range(9)] + [line(14)]
+    base, rows = page(), []
+    for i in range(300):
+        lines = [*base] if i < 60 else page()
+        if i < 60:
+            lines[i % 10 if changed == "any line" else 9] = line(14)
+        rows.append((i, "\n".join(["Home and contact", *lines]), "h"))
+    got = collect(judge(spark.createDataFrame(rows, "doc_id long, text string, source string")), "row.doc_id", "kept", "n_cut_words")
+    assert set(got.values()) == {(True, 3)}
+
+
 def test_linked_components(docs, texts):
     for size, percent in ((4, 85), (5, 80)):
         sets = {}
