@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from kosha.llm.words import _BASE, SPACES, chunks, mix, split_words, word_hashes
 
-# 1: the word counts, 0: any word. Among 12 consecutive words with two replaced, most
-# placements leave one of the masks intact at some position.
-MASKS = ("111011001011", "110100111011", "101111010011", "111111")
+# 1: the word counts, 0: any word. Among 13 consecutive words with any two replaced, at least
+# one of the masks is intact at some position.
+MASKS = ("111011001011", "110100111011", "101111010011", "111111", "11001011011")
+# Items with fewer words are looked up by contiguous parts.
+MASKED_WORDS = 13
 BLOCK_WORDS = 2_000_000
 SEPARATORS = SPACES + string.punctuation.encode()
 
@@ -37,25 +39,31 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
 class Seeds:
     """Seed hashes of a bounded block of benchmark items, with their positions."""
 
-    def __init__(self, items: list[np.ndarray]):
+    def __init__(self, items: list[np.ndarray], percent: int = 80):
         self.items = items
         self.masks = []
-        short = sorted({len(x) for x in items if 0 < len(x) < max(map(len, MASKS))})
-        for mask in [*MASKS, *("1" * n for n in short)]:
-            # An item shorter than the longest mask is only looked up whole.
-            fits = lambda x: mask == "1" * len(x) if len(x) in short else mask in MASKS
-            own = [seed_hashes(x if fits(x) else x[:0], mask) for x in items]
-            item = np.repeat(np.arange(len(items)), [len(h) for h in own])
-            at = np.concatenate([np.arange(len(h)) for h in own] or [np.zeros(0, np.int64)])
-            hashes = np.concatenate(own or [np.zeros(0, np.uint64)])
-            order = np.argsort(hashes, kind="stable")
-            near = np.zeros(1 << 20, bool)
-            near[hashes & np.uint64((1 << 20) - 1)] = True
-            self.masks.append((mask, near, hashes[order], item[order], at[order]))
+        seeds = {mask: [] for mask in MASKS}
+        for i, x in enumerate(items):
+            if len(x) >= MASKED_WORDS:
+                for mask in MASKS:
+                    own = seed_hashes(x, mask)
+                    seeds[mask].append((np.full(len(own), i), np.arange(len(own)), own))
+            elif len(x):
+                # One part more than words may differ, so one of the parts is always intact.
+                for part in np.array_split(np.arange(len(x)), len(x) * (100 - percent) // 100 + 1):
+                    mask = "1" * len(part)
+                    seeds.setdefault(mask, []).append((np.array([i]), part[:1], seed_hashes(x[part], mask)))
+        for mask, own in seeds.items():
+            if own:
+                item, at, hashes = (np.concatenate(c) for c in zip(*own))
+                order = np.argsort(hashes, kind="stable")
+                near = np.zeros(1 << 20, bool)
+                near[hashes & np.uint64((1 << 20) - 1)] = True
+                self.masks.append((mask, near, hashes[order], item[order], at[order]))
 
     def hits(self, words: np.ndarray) -> np.ndarray:
         """Distinct (item, document position of the item's first word), for all seed matches."""
-        found = []
+        found = [np.zeros((0, 2), np.int64)]
         for mask, near, hashes, item, at in self.masks:
             own = seed_hashes(words, mask)
             place = np.flatnonzero(near[own & np.uint64((1 << 20) - 1)])
@@ -113,7 +121,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13, perce
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, doc_start long, n_words long, n_equal long"
     result = None
     for ids, items in _blocks(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast((ids, Seeds(items)))
+        shared = docs.sparkSession.sparkContext.broadcast((ids, Seeds(items, percent)))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             ids, seeds = shared.value

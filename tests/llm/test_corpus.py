@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -177,6 +178,18 @@ def test_benchmark_overlaps_tolerate_substitutions(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(900, 1), (901, 4)}
 
 
+def test_every_allowed_substitution_is_found(spark):
+    rng = random.Random(8)
+    items = {n: ["".join(rng.choices("klmnopqr", k=6)) for _ in range(n)] for n in (4, 5, 9, 10, 12, 13)}
+    rows = []
+    for n, item in items.items():
+        for other in itertools.combinations(range(n), n // 5):
+            rows.append((1000 * n + len(rows), " ".join(["before", *("other" if k in other else w for k, w in enumerate(item)), "after"])))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = find_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted((r.doc_id, r.item_id, r.doc_start, r.n_words) for r in found.collect()) == [(i, i // 1000, 1, i // 1000) for i, _ in rows]
+
+
 def test_packing_is_gapless_and_tight(docs, texts):
     from tokenizers import Tokenizer
 
