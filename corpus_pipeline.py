@@ -14,7 +14,7 @@ from kosha.llm.line_rules import judge
 from kosha.llm.packing import pack
 from kosha.llm.similarity_join import similar_components
 from kosha.llm.substring_dedup import remove_repeats
-from kosha.llm.tables import tokenizer_path, without_ids
+from kosha.llm.tables import mark_likely, tokenizer_path, without_ids
 from kosha.session import stored
 
 
@@ -30,10 +30,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, and one of equal rows."""
     groups = similar_components(docs, words=5, percent=80)
     copies = stored(groups.where("doc_id <> component_id").select("doc_id"), "near-duplicates")
-    return without_ids(docs, copies, "doc_id")
+    repeated = stored(docs.groupBy("doc_id").count().where("doc_id is not null and count > 1"), "repeated-ids")
+    marked = mark_likely(without_ids(docs, copies, "doc_id"), repeated, "doc_id", "_again").withColumn("_again", F.expr("_again and doc_id is not null"))
+    once = marked.where("_again").dropDuplicates(["doc_id", "text"])
+    return marked.where("not _again").unionByName(once).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -58,13 +58,13 @@ def _segments(docs: DataFrame, window: int, anchor: int) -> DataFrame:
         for batch in chunks(batches):
             doc, start, size, key, content = path_segments(split_words(batch.column("text")), window, anchor)
             yield pa.record_batch(
-                [batch.column("doc_id").take(pa.array(doc)), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))]
+                [batch.column("doc_id").take(pa.array(doc)), batch.column("number").take(pa.array(doc)), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))]
                 # Anchors only bring segments together, so half of their hash is enough.
                 + [pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(content.view(np.int64))],
-                ["doc_id", "start", "size", "anchor", "content"],
+                ["doc_id", "number", "start", "size", "anchor", "content"],
             )
 
-    return docs.mapInArrow(cut, "doc_id long, start int, size int, anchor int, content long")
+    return docs.mapInArrow(cut, "doc_id long, number long, start int, size int, anchor int, content long")
 
 
 def _open_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -81,11 +81,11 @@ def _open_windows(docs: DataFrame, window: int) -> DataFrame:
             own = np.repeat(start - total + size, size) + np.arange(total[-1] if len(total) else 0)
             doc = np.repeat(doc, size)
             yield pa.record_batch(
-                [batch.column("doc_id").take(pa.array(doc)), pa.array(own.astype(np.int32)), pa.array(hashes[words.first[doc] + own].view(np.int64))],
-                ["doc_id", "start", "content"],
+                [batch.column("doc_id").take(pa.array(doc)), batch.column("number").take(pa.array(doc)), pa.array(own.astype(np.int32)), pa.array(hashes[words.first[doc] + own].view(np.int64))],
+                ["doc_id", "number", "start", "content"],
             )
 
-    return docs.mapInArrow(windows, "doc_id long, start int, content long")
+    return docs.mapInArrow(windows, "doc_id long, number long, start int, content long")
 
 
 def _without(words: Words, doc: int, spans: list[dict], window: int) -> tuple[int, str, str]:
@@ -110,32 +110,34 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     input columns but the text), ``n_words``, ``n_removed``, ``kept_sha256`` (of the kept words
     joined by one space) and ``kept_text`` (the kept parts as they were, joined by line ends).
 
-    A null or short text is kept whole. Ids order the texts and must be unique; rows with a
-    null id are kept whole and not compared.
+    A null or short text is kept whole. Ids order the texts; of rows with the same id, any one
+    comes first and keeps its text. Rows with a null id are kept whole and not compared.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
-    known = docs.where("doc_id is not null").select("doc_id", "text")
-    by_segment = W.partitionBy("anchor", "content").orderBy("doc_id", "start")
+    # Stored, because a row could get another number when it is read again.
+    docs = stored(docs.withColumn("number", F.monotonically_increasing_id()), "numbered-texts")
+    known = docs.where("doc_id is not null").select("doc_id", "number", "text")
+    by_segment = W.partitionBy("anchor", "content").orderBy("doc_id", "number", "start")
     by_anchor = W.partitionBy("anchor")
     found = (
         _segments(known, window, min(ANCHOR_WORDS, window))
         .withColumn("repeated", F.row_number().over(by_segment) > 1)
         .withColumn("branches", F.min("content").over(by_anchor) < F.max("content").over(by_anchor))
         .where("repeated or branches")
-        .select("doc_id", "start", "size", "repeated")
+        .select("doc_id", "number", "start", "size", "repeated")
     )
     found = stored(found, "path-segments")
-    branching = found.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("open"))
+    branching = found.where("not repeated").groupBy("number").agg(F.collect_list(F.struct("start", "size")).alias("open"))
     windows = _open_windows(
-        mark_likely(known, found.where("not repeated"), "doc_id", "wanted").where("wanted").drop("wanted").join(branching, "doc_id"),
+        mark_likely(known, found.where("not repeated"), "number", "wanted").where("wanted").drop("wanted").join(branching, "number"),
         window,
     )
-    later = windows.withColumn("nth", F.row_number().over(W.partitionBy("content").orderBy("doc_id", "start"))).where("nth > 1")
+    later = windows.withColumn("nth", F.row_number().over(W.partitionBy("content").orderBy("doc_id", "number", "start"))).where("nth > 1")
     spans = stored(
         found.where("repeated")
-        .select("doc_id", "start", "size")
-        .union(later.select("doc_id", "start", F.lit(1)))
-        .groupBy("doc_id")
+        .select("number", "start", "size")
+        .union(later.select("number", "start", F.lit(1)))
+        .groupBy("number")
         .agg(F.collect_list(F.struct("start", "size")).alias("spans")),
         "repeated-spans",
     )
@@ -150,8 +152,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                 ["row", "n_words", "n_removed", "kept_sha256", "kept_text"],
             )
 
-    marked = mark_likely(docs, spans, "doc_id", "touched")
-    touched = marked.where("touched").join(spans, "doc_id", "left").select("row", "text", "spans")
+    marked = mark_likely(docs, spans, "number", "touched")
+    touched = marked.where("touched").join(spans, "number", "left").select("row", "text", "spans")
     whole = marked.where("not touched").select("row", "text", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"))
     schema = T.StructType(
         [docs.schema["row"], T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]

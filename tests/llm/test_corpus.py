@@ -13,6 +13,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from kosha.llm import tables
 from kosha.llm.cotraining import score_quality
 from kosha.llm.decontaminate import find_overlaps
@@ -168,6 +169,15 @@ def test_repeated_passages(docs, texts):
     assert collect(remove_repeats(docs), "row.doc_id", "n_words", "n_removed", "kept_sha256") == expected
 
 
+def test_repeated_rows_keep_one_text(spark):
+    text = " ".join(f"word{i}" for i in range(50))
+    docs = spark.createDataFrame([(7, text, None, None, None, None, None)] * 3 + [(8, "other " + text, None, None, None, None, None)], SCHEMA)
+    assert sorted((r.row.doc_id, r.n_removed) for r in remove_repeats(docs).collect()) == [(7, 0), (7, 50), (7, 50), (8, 50)]
+    alone = docs.where("doc_id = 7")
+    kept = drop_near_duplicates(spark, alone, "")
+    assert [(r.doc_id, r.text) for r in kept.collect()] == [(7, text)]
+
+
 def test_benchmark_overlaps_tolerate_substitutions(spark, docs):
     rng = random.Random(9)
     item = ["".join(rng.choices("klmnopqr", k=6)) for _ in range(30)]
