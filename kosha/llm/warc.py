@@ -10,6 +10,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,7 +29,7 @@ RESPONSE = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 
 PARSED = (
     "page_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, "
-    "payload binary, segment int, total_length long, block binary"
+    "payload binary, record string, segment int, total_length long, block binary"
 )
 
 
@@ -64,28 +65,33 @@ def unframe(block: bytes) -> bytes:
         at = end + 4 + size
 
 
-def records(page_id: int | None, url: str, payload: bytes, digest: str, original: int | None, date: str) -> Iterator[bytes]:
-    """The WARC records of one page: a response with its continuations, or a revisit."""
+def records(
+    name: str, page_id: int | None, url: str, payload: bytes, digest: str, original: tuple[str, int] | None, date: str
+) -> Iterator[bytes]:
+    """The WARC records of one page: a response with its continuations, or a revisit.
+
+    ``name`` is unique to the page's row; ``original`` has the name and page id a revisit refers to.
+    """
     about = {
         "WARC-Date": date,
         "WARC-Target-URI": "".join(c for c in url if c > " "),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
+        "Page-ID": "" if page_id is None else str(page_id),
     }
-    page_id = "" if page_id is None else page_id
-    name = f"<urn:page:{page_id}>"
     if original is not None:
-        own = {"WARC-Type": "revisit", "WARC-Record-ID": name, "WARC-Refers-To": f"<urn:page:{original}>", "WARC-Profile": PROFILE}
+        own = {"WARC-Type": "revisit", "WARC-Record-ID": f"<{name}>", "WARC-Refers-To": f"<{original[0]}>", "WARC-Profile": PROFILE}
+        own["Refers-To-Page-ID"] = str(original[1])
         yield _record(own | about, RESPONSE + b"Content-Length: %d\r\n\r\n" % len(payload))
         return
     block = frame(payload)
     parts = list(_cuts(block, SEGMENT_BYTES))
     for k, part in enumerate(parts, 1):
-        own = {"WARC-Type": "response" if k == 1 else "continuation", "WARC-Record-ID": name if k == 1 else f"<urn:page:{page_id}:{k}>"}
+        own = {"WARC-Type": "response" if k == 1 else "continuation", "WARC-Record-ID": f"<{name}>" if k == 1 else f"<{name}:{k}>"}
         if len(parts) > 1:
             own["WARC-Segment-Number"] = str(k)
         if k > 1:
-            own["WARC-Segment-Origin-ID"] = name
+            own["WARC-Segment-Origin-ID"] = f"<{name}>"
             if k == len(parts):
                 own["WARC-Segment-Total-Length"] = str(len(block))
         yield _record(own | about, part)
@@ -101,28 +107,32 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, d
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one with the largest id
     is stored and the others refer to it. A null html is an empty payload, a null url an empty
-    address; other columns are ignored. Null and repeated ids are archived as they are, but
-    pages of several segments can then not be told apart and are read back without payload.
+    address; other columns are ignored. Null and repeated ids are archived as they are, each row
+    in records of its own.
     """
-    rows = pages.select(
-        "page_id", F.coalesce("url", F.lit("")).alias("url"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")
+    # Stored, because revisits name their original by its number, which must not change.
+    numbered = stored(pages.select("page_id", "url", "html", F.monotonically_increasing_id().alias("number")), "numbered-pages")
+    run = f"urn:page-record:{uuid.uuid4().hex}"
+    rows = numbered.select(
+        "page_id", "number", F.coalesce("url", F.lit("")).alias("url"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")
     ).withColumn("digest", F.sha1("payload"))
     originals = stored(
         rows.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+        .agg(F.max(F.struct("page_id", "number")).alias("last"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("digest", "original"),
+        .select("digest", F.col("last.page_id").alias("original"), F.col("last.number").alias("original_number")),
         "page-originals",
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out, size = [], 0
-            columns = [batch.column(c) for c in ("page_id", "url", "payload", "digest", "original")]
+            columns = [batch.column(c) for c in ("number", "page_id", "url", "payload", "digest", "original", "original_number")]
             for row in zip(*columns):
-                page_id, url, payload, digest, original = (x.as_py() for x in row)
-                for record in records(page_id, url, payload, digest, None if original == page_id else original, date):
+                number, page_id, url, payload, digest, original, at = (x.as_py() for x in row)
+                first = None if original is None or original == page_id else (f"{run}:{at}", original)
+                for record in records(f"{run}:{number}", page_id, url, payload, digest, first, date):
                     out.append(record)
                     size += len(record)
                 if size > BATCH_BYTES:
@@ -155,23 +165,19 @@ def parse_archive(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             yield headers, f.read(int(headers["content-length"]))
 
 
-def _page_id(name: str | None) -> int | None:
-    number = name.strip("<>").split(":")[2] if name else ""
-    return int(number) if number else None
-
-
 def _parsed(headers: dict[str, str], block: bytes) -> tuple:
-    page_id = _page_id(headers.get("warc-segment-origin-id") or headers["warc-record-id"])
+    page_id = int(headers["page-id"]) if headers["page-id"] else None
+    record = headers.get("warc-segment-origin-id") or headers["warc-record-id"]
     digest = headers["warc-payload-digest"].removeprefix("sha1:")
     if headers["warc-type"] == "revisit":
         size = int(block.lower().partition(b"content-length:")[2].split()[0])
-        return page_id, "revisit", _page_id(headers["warc-refers-to"]), size, digest, None, None, None, None
+        return page_id, "revisit", int(headers["refers-to-page-id"]), size, digest, None, record, None, None, None
     if "warc-segment-number" in headers:
         total = headers.get("warc-segment-total-length")
         segment = int(headers["warc-segment-number"])
-        return page_id, "response", None, None, digest, None, segment, int(total) if total else None, block
+        return page_id, "response", None, None, digest, None, record, segment, int(total) if total else None, block
     payload = unframe(block)
-    return page_id, "response", None, len(payload), hashlib.sha1(payload).hexdigest(), payload, None, None, None
+    return page_id, "response", None, len(payload), hashlib.sha1(payload).hexdigest(), payload, record, None, None, None
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -187,7 +193,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema(
             [("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64())]
-            + [("payload_digest", pa.string()), ("payload", pa.binary()), ("segment", pa.int32())]
+            + [("payload_digest", pa.string()), ("payload", pa.binary()), ("record", pa.string()), ("segment", pa.int32())]
             + [("total_length", pa.int64()), ("block", pa.binary())]
         )
         for batch in batches:
@@ -216,8 +222,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
     joined = (
         parsed.where("segment is not null")
-        .groupBy("page_id")
-        .agg(F.max("total_length").alias("total_length"), F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("segments"))
+        .groupBy("record")
+        .agg(F.first("page_id").alias("page_id"), F.max("total_length").alias("total_length"), F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("segments"))
         .mapInArrow(join_segments, "page_id long, payload binary")
         .withColumns(
             {

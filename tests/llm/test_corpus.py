@@ -86,6 +86,14 @@ def test_archives_round_trip(spark, texts, tmp_path):
     assert len(got) == len(rows)
 
 
+def test_long_pages_with_equal_or_no_ids_come_back(spark, tmp_path):
+    long = [f"page {i} " * 20_000 for i in range(4)]
+    rows = [(None, long[0]), (None, long[1]), (5, long[2]), (5, long[2]), (5, long[3])]
+    write_archives(spark.createDataFrame([(i, "u", t) for i, t in rows], "page_id long, url string, html string"), str(tmp_path / "w"))
+    got = [(r.page_id, r.payload and r.payload.decode()) for r in read_archives(spark, str(tmp_path / "w")).collect()]
+    assert sorted(got, key=str) == sorted(rows, key=str)
+
+
 def test_likelihood_counts_and_gain(docs, texts):
     scored = score_texts(docs, F.col("doc_id") % 7 == 2)
     got = collect(scored, "doc_id", "n_tokens", "held_out", "score", "base_score", "n_known", "train_tokens")
