@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kosha.llm.alignment import align_tokenizers
+from kosha.llm.conversation_repair import repair, summarize
 from kosha.llm.cotraining import score_quality
 from kosha.llm.decontaminate import find_overlaps
 from kosha.llm.line_rules import judge
 from kosha.llm.markov_model import score_texts
 from kosha.llm.packing import pack
+from kosha.llm.secret_ledger import BlobLedger
 from kosha.llm.similarity_join import similar_components
 from kosha.llm.substring_dedup import remove_repeats
 from kosha.llm.tables import tokenizer_path
@@ -80,3 +83,31 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without 20-word passages that occurred earlier."""
     cut = remove_repeats(_table(spark, tables_dir, "documents"))
     return cut.select("row.doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def secret_scan(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Secrets in every document; texts that the ledger knows are not read again.
+
+    ``base_sha256`` is over the password, access key and hex findings alone.
+    """
+    ledger = BlobLedger(spark, ledger_dir or run_dir(spark, "secret-ledger"))
+    docs = _table(spark, tables_dir, "documents").select(F.col("doc_id").alias("path"), "text")
+    found = ledger.findings(ledger.scan(docs))
+    base = ("assign", "access", "hex")
+    is_base = lambda x: x["kind"].isin(*base)
+    spans = lambda rows: F.array_join(F.transform(rows, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    digest = F.sha2(spans(F.filter("findings", is_base)), 256).alias("base_sha256")
+    return found.select(F.col("path").alias("doc_id"), *map(count, base), digest, spans("findings").alias("spans"))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and repaired text digest of every conversation."""
+    return summarize(repair(turns))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens overlap in every document, and how common these pairs are."""
+    found = align_tokenizers(_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
