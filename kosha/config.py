@@ -115,5 +115,18 @@ class ReportConfig:
     # Daily drops: a row dated more than this many days before its drop is late.
     late_days: int = 7
 
+    # Spending sprees: days between two transactions of one spree, at most.
+    spree_gap_days: int = 2
+
+    # Spending alerts: earlier transactions that a client needs, and how many times their mean
+    # an amount must exceed.
+    alert_history: int = 5
+    alert_factor: float = 3.0
+
+    # Trailing amount fence: days in a window, and the size of a day's quantile sketch. This size
+    # keeps ranks within about 0.2 % of the number of amounts.
+    fence_days: int = 30
+    sketch_size: int = 2048
+
 
 DEFAULT_CONFIG = ReportConfig()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kosha.functions.rollups import first_non_null
@@ -67,14 +67,18 @@ CLIENT_FIRST_PROFILE_SQL = CLEAN_ROWS_SQL + (
 _INVISIBLE = "\u200b\u200c\u200d\u2060\ufeff"
 
 
+def spelling_key(city: str) -> Column:
+    """A city's name without invisible characters and with single spaces."""
+    return F.trim(F.regexp_replace(F.translate(city, _INVISIBLE, ""), r"(?U)\s+", " "))
+
+
 def city_spellings(clean: DataFrame) -> DataFrame:
     """Each spelling of a city with the commonest one that differs only in case or spacing.
 
     Rows are counted per spelling first, so the ranking sees one row per spelling.
     """
     counts = clean.where("merchant_city is not null").groupBy("merchant_city").agg(F.count("*").alias("row_count"))
-    visible = F.translate("merchant_city", _INVISIBLE, "")
-    key = F.lower(F.upper(F.trim(F.regexp_replace(visible, r"(?U)\s+", " "))))
+    key = F.lower(F.upper(spelling_key("merchant_city")))
     commonest = Window.partitionBy(key).orderBy(F.desc("row_count"), "merchant_city")
     return counts.select("merchant_city", F.first("merchant_city").over(commonest).alias("canonical_city"), "row_count")
 

@@ -87,12 +87,15 @@ def preview(raw: DataFrame, n: int = 5) -> DataFrame:
 def describe(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of each numeric column."""
     cols = columns or [c for c in NUMERIC_COLUMNS if c in raw.columns]
+    q = exact_quantiles(raw, cols, [0.25, 0.5, 0.75])
+    # Deviations are taken from the median, since squares of large ids would lose digits.
+    middle = {r.column_name: r.value or 0.0 for r in q.where("p = 0.5").collect()}
     moments = raw.agg(
         *[
             F.struct(
                 F.count(c).alias("count"),
                 _mean(c).alias("mean"),
-                F.stddev_samp(F.col(c).cast("double")).alias("std"),
+                F.stddev_samp(F.col(c).cast("double") - middle[c]).alias("std"),
                 F.min(c).cast("double").alias("min"),
                 F.max(c).cast("double").alias("max"),
             ).alias(c)
@@ -102,7 +105,6 @@ def describe(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     stacked = moments.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("m")) for c in cols])).alias("s")
     ).select("s.column_name", "s.m.*")
-    q = exact_quantiles(raw, cols, [0.25, 0.5, 0.75])
     quart = q.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for p, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
     )
@@ -124,18 +126,17 @@ def describe(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     )
 
 
-def value_counts(raw: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows per exact non-null value of each column, most frequent first."""
+def _counted(raw: DataFrame, columns: list[str]) -> DataFrame:
     stacked = raw.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])).alias("s")
     ).select("s.*")
+    return stacked.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def value_counts(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows per exact non-null value of each column, most frequent first."""
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return (
-        stacked.where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .orderBy(order, F.col("row_count").desc(), F.col("value").asc())
-    )
+    return _counted(raw, columns).orderBy(order, F.col("row_count").desc(), F.col("value").asc())
 
 
 def top_k_values(raw: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
@@ -144,7 +145,7 @@ def top_k_values(raw: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
     Counting is a map-side-combined aggregation; the ranking window then runs over one row
     per distinct value, not over the table.
     """
-    counts = value_counts(raw, columns)
+    counts = _counted(raw, columns)
     w = Window.partitionBy("column_name").orderBy(F.col("row_count").desc(), F.col("value").asc())
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
     return (

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from kosha.config import DEFAULT_CONFIG, ReportConfig
 from kosha.functions.numeric import share_pct
 from kosha.operators import anomalies, features, quality, reports, risk
+from kosha.plans.risk_history import record_run
 from kosha.session import stored
 from kosha.sources.schema import DERIVED_COLUMNS, TRANSACTION_COLUMNS
 
@@ -197,6 +198,7 @@ def run_daily_report(
         write_table(df, path, small=name in _SMALL_TABLES)
         counts.append((name, spark.read.parquet(path).count()))
     counts.append(("transaction_data", detail.count()))
+    record_run(spark.read.parquet(os.path.join(out_dir, "churn_prediction")), os.path.join(out_dir, "client_risk_history"), config.as_of)
 
     append_metrics(run_metrics(raw, deduped, detail, config), os.path.join(out_dir, "run_metrics"), config)
 

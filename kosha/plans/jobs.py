@@ -11,16 +11,18 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kosha.config import DEFAULT_CONFIG, ReportConfig
 from kosha.plans import daily_report, intake
-from kosha.operators import anomalies, approx, features, forecast, profiles, profiling, quality, reports, risk
+from kosha.plans import risk_history as risk_runs
+from kosha.operators import anomalies, approx, customers, features, forecast, merchants, profiles, profiling, quality, reports, risk
 from kosha.session import run_dir, stored
 from kosha.sources import landing, tables
-from kosha.streaming import backfill
+from kosha.streaming import backfill, spending
 from kosha.streaming import drops as drops_state
 
 # ---------------------------------------------------------------------------------------------
@@ -97,6 +99,26 @@ def client_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
     return profiles.client_attribute_conflicts(clean_history(spark, tables_dir))
 
 
+def profile_at_transaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction with the client profile known on its date."""
+    return customers.profile_at_transaction(raw_history(spark, tables_dir), clean_history(spark, tables_dir))
+
+
+def city_name_lookalikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rare city names that may be misspelt commoner ones, for a person to confirm."""
+    return merchants.city_lookalikes(clean_history(spark, tables_dir).select("merchant_city", "merchant_state"))
+
+
+def merchant_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merchants that many clients use together."""
+    return merchants.merchant_bundles(clean_history(spark, tables_dir))
+
+
+def client_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clients stay active in the months after their first transaction."""
+    return customers.client_retention(clean_history(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------------------------
 # Row features
 
@@ -204,6 +226,13 @@ def savings_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.savings_segments(scored_history(spark, tables_dir))
 
 
+def segment_drilldown(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every combination of client segments as one report table."""
+    path = os.path.join(out_dir or run_dir(spark, "segments"), "segment_drilldown")
+    daily_report.write_table(customers.segment_drilldown(with_features(stored_clean_history(spark, tables_dir))), path, small=True)
+    return spark.read.parquet(path)
+
+
 def savings_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.savings_by_city(scored_history(spark, tables_dir))
 
@@ -351,51 +380,99 @@ def risk_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.overview(churn_prediction(spark, tables_dir))
 
 
+def client_risk_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The client risk of a daily report after each drop day; runs that are there already stay."""
+    path = os.path.join(out_dir or run_dir(spark, "risk-history"), "client_risk_history")
+    drops = tables.drops(spark, tables_dir)
+    merged = stored(backfill.merged_history(raw_history(spark, tables_dir), drops), "merged-history")
+    risk_runs.run_missing_days(merged, [r.drop_date for r in drops.select("drop_date").distinct().collect()], path)
+    return risk_runs.risk_history(spark, path)
+
+
 # ---------------------------------------------------------------------------------------------
 # Daily drops
 
 
-def _drop_ledger(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> drops_state.DropLedger:
-    ledger = drops_state.DropLedger(spark, state_dir or run_dir(spark, "drops"))
+def _drop_ledger(spark: SparkSession, tables_dir: str, state_dir: str | None, *parts: str) -> drops_state.DropLedger:
+    ledger = drops_state.DropLedger(spark, state_dir or run_dir(spark, "drops"), parts=parts)
     ledger.bootstrap(raw_history(spark, tables_dir))
     return ledger
 
 
-def _streamed_ledger(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> drops_state.DropLedger:
+def _streamed_ledger(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None,
+    parts: tuple[str, ...] = (),
+    after_batch: Callable[[drops_state.DropLedger, int], None] = lambda ledger, batch_id: None,
+) -> drops_state.DropLedger:
     """Bootstrap from the history, then stream the drop table through the ledger."""
-    ledger = _drop_ledger(spark, tables_dir, state_dir)
+    ledger = _drop_ledger(spark, tables_dir, state_dir, *parts)
     drops_state.run_stream(
         spark,
         ledger,
         tables.table_path(tables_dir, tables.DROP_TABLE),
         os.path.join(ledger.dir, "_stream_checkpoint"),
+        after_batch=after_batch,
     )
     return ledger
 
 
 def history_drop_merge(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Merge each drop day into the clean history in date order; return the merged history."""
+    """Merge the drop days into the clean history in date order; return the merged history."""
     ledger = _drop_ledger(spark, tables_dir, state_dir)
     drops_state.merge_by_day(ledger, tables.drops(spark, tables_dir))
     return ledger.history()
 
 
+def drop_merge_compaction(spark: SparkSession, tables_dir: str, state_dir: str | None = None, open_days: int = 10) -> DataFrame:
+    """Merge the drop days, folding them into the base after every ``open_days``; return the history.
+
+    However many drops have arrived, no merge and no reader meets more unfolded ones than that.
+    """
+    ledger = _drop_ledger(spark, tables_dir, state_dir)
+    drops_state.merge_by_day(ledger, tables.drops(spark, tables_dir), open_days)
+    return ledger.history()
+
+
 def stream_dedup_drops(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     return _streamed_ledger(spark, tables_dir, state_dir).arrivals()
 
 
 def stream_monthly_trend(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return _streamed_ledger(spark, tables_dir, state_dir).published("trend_table", ["year", "month"])
+    return _streamed_ledger(
+        spark, tables_dir, state_dir, ("trend_parts", "trend_clients"), lambda ledger, batch_id: ledger.publish(batch_id, ("trend_table",))
+    ).published("trend_table", ["year", "month"])
 
 
 def stream_stressed_clients(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    return _streamed_ledger(spark, tables_dir, state_dir).published("stressed_table", ["client_id"])
+    return _streamed_ledger(
+        spark, tables_dir, state_dir, ("stressed_parts",), lambda ledger, batch_id: ledger.publish(batch_id, ("stressed_table",))
+    ).published("stressed_table", ["client_id"])
 
 
 def drop_quality_audit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     return _streamed_ledger(spark, tables_dir, state_dir).audit()
 
 
+def stream_spending_alerts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the drops; alert on amounts far above what the client spent before."""
+    ledger = _streamed_ledger(spark, tables_dir, state_dir, ("client_totals",), spending.write_alerts)
+    return spending.spending_alerts(ledger)
+
+
+def stream_spending_sprees(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the drops; group each client's transactions into sprees, late ones included."""
+    return spending.spending_sprees(_streamed_ledger(spark, tables_dir, state_dir, ("spree_parts",)))
+
+
+def trailing_amount_fence(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per day, the amount fence of the 30 days up to it, and the day's rows above it."""
+    ledger = _drop_ledger(spark, tables_dir, state_dir, "amount_sketches")
+    drops_state.merge_by_day(ledger, tables.drops(spark, tables_dir))
+    return spending.with_large_rows(spending.trailing_fences(ledger), ledger.history())
+
+
 def report_backfill_by_drop_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill.kpis_by_drop_day(raw_history(spark, tables_dir), tables.drops(spark, tables_dir))
 

@@ -54,6 +54,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's outputs, under the shared folder."""
     return os.path.join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

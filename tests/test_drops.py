@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import normalised
+from kosha.operators import reports
 from kosha.plans import jobs
 from kosha.sources import tables
 from kosha.streaming import backfill
@@ -81,8 +83,81 @@ def test_result_tables_follow_each_batch(spark, sf_small, scratch):
 
 
 def test_merge_leaves_the_history_ids_in_place(spark, sf_small, scratch):
-    spark.range(2_000_000).selectExpr("id as transaction_id").write.parquet(os.path.join(scratch, "ids"))
+    spark.range(2_000_000).selectExpr("id as transaction_id", "id as row_seq").write.parquet(os.path.join(scratch, "ids"))
     tables.drops(spark, sf_small).dropDuplicates(["transaction_id"]).write.parquet(os.path.join(scratch, "batch"))
     seen, batch = (spark.read.parquet(os.path.join(scratch, n)) for n in ("ids", "batch"))
     plan = unseen(batch, seen)._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+    # Below the first join with the batch, nothing is shuffled by id.
+    assert "hashpartitioning" not in plan[plan.index("LeftSemi") :] and "BroadcastHashJoin" in plan
+
+
+def merged_rows(df):
+    return normalised(df.select(sorted(df.columns)).collect())
+
+
+@pytest.fixture(scope="module")
+def whole(spark, sf_small):
+    """History and drops cleaned together: what any way of merging has to end with."""
+    return merged_rows(backfill.merged_history(tables.history(spark, sf_small), tables.drops(spark, sf_small)))
+
+
+def test_rows_that_come_late_for_a_merged_day_enter(spark, sf_small, scratch, whole):
+    drops = tables.drops(spark, sf_small)
+    ledger = DropLedger(spark, scratch)
+    ledger.bootstrap(tables.history(spark, sf_small))
+    # First only every other row of each day, so that later days settle ids of late rows.
+    merge_by_day(ledger, drops.where("row_seq % 2 = 0"), 30)
+    merge_by_day(ledger, drops)
+    for _ in range(2):  # open, then folded
+        assert merged_rows(ledger.history()) == whole
+        got = ledger.monthly_trend()
+        assert normalised(got.collect()) == normalised(reports.monthly_trend(ledger.history()).select(got.columns).collect())
+        ledger.fold()
+    assert ledger.audit().agg(F.sum("raw_rows")).first()[0] == drops.count()
+
+
+def test_folding_changes_nothing_also_after_a_stop_halfway(spark, sf_small, scratch, whole, monkeypatch):
+    drops = tables.drops(spark, sf_small)
+    ledger = DropLedger(spark, scratch)
+    ledger.bootstrap(tables.history(spark, sf_small))
+    merge_by_day(ledger, drops.where("drop_date < date'2025-11-11'"), open_days=5)
+    assert ledger.open_batches() == 0
+    merge_by_day(ledger, drops)
+    views = lambda: [normalised(v.collect()) for v in (ledger.monthly_trend(), ledger.stressed_clients(), ledger.audit())]
+    before = views()
+    write = DropLedger._write
+
+    def stop_at(table):
+        def failing(self, df, name, number):
+            if name == table:
+                raise OSError("stopped")
+            write(self, df, name, number)
+
+        return failing
+
+    for table in ("base", "folds"):
+        monkeypatch.setattr(DropLedger, "_write", stop_at(table))
+        with pytest.raises(OSError):
+            ledger.fold()
+        assert ledger.open_batches() == 1 and merged_rows(ledger.history()) == whole
+    monkeypatch.setattr(DropLedger, "_write", write)
+    for _ in range(2):
+        ledger.fold()
+        assert ledger.open_batches() == 0 and merged_rows(ledger.history()) == whole
+        assert views() == before
+    ledger.apply(drops, 0)  # a folded batch that is merged again
+    merge_by_day(ledger, drops)
+    assert ledger.open_batches() == 0 and merged_rows(ledger.history()) == whole
+
+
+def test_no_stressed_clients_and_no_drops(spark, sf_small, scratch):
+    rich = F.lit(5e6)
+    tables.history(spark, sf_small).withColumn("yearly_income", rich).write.parquet(os.path.join(scratch, "card_txns.parquet"))
+    drops = tables.drops(spark, sf_small).withColumn("yearly_income", rich)
+    drops.write.parquet(os.path.join(scratch, "txn_daily_drop.parquet"))
+    assert jobs.stream_stressed_clients(spark, scratch).collect() == []
+    ledger = DropLedger(spark, os.path.join(scratch, "state"))
+    ledger.bootstrap(tables.history(spark, scratch))
+    merge_by_day(ledger, drops.limit(0))
+    assert ledger.audit().collect() == [] and ledger.arrivals().collect() == []
+    assert ledger.published("stressed_table", ["client_id"]).collect() == []
