@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from kosha.session import stored
 
 
-# Room for 16 million words in a text.
+# Room for 16 million words in a text; longer ones are sorted in another way.
 POSITION_BITS = 24
 # Texts that share 80 % of their windows have about a ninth each for themselves.
 MIN_VARIETY = 0.2
+# Windows of each text that stand for all of them.
+SAMPLE_SIZE = 64
 SPACE = "[ \\t-\\r]+"
 
 
@@ -38,47 +40,76 @@ def _line_keys(text: Column) -> Column:
 
 
 def _sample(text: Column) -> Column:
-    """The smallest hash of the text's 3-word windows; null without words.
+    """The smallest hashes of the text's different 3-word windows.
 
-    Two texts have the same one with a chance equal to the share of windows they have in common.
+    Of two texts' samples about as much is the same as of their windows.
     """
     words = _words(F.lower(text))
     # Bound to a name first, so that the words are split once and not for each window.
     windows = lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
-    return F.get(F.transform(F.array(words), lambda w: F.array_min(windows(w))), F.lit(0))
+    smallest = lambda w: F.slice(F.sort_array(F.array_distinct(windows(w))), 1, SAMPLE_SIZE)
+    return F.get(F.transform(F.array(words), smallest), F.lit(0))
 
 
-def frequent_lines(docs: DataFrame, host: str, max_share: float, min_docs: int) -> DataFrame:
-    """Per host, the keys of lines in over ``max_share`` of its different texts.
+def _shared_lines(docs: DataFrame, max_share: float, min_docs: int) -> DataFrame:
+    """Per host, the lines in over ``max_share`` of its different texts, and in how many.
 
-    Copies of one text count once, and a line counts only if the texts around it differ: they
-    must have more than ``MIN_VARIETY`` of their windows for themselves. So neither copies nor
-    near copies of a document are taken for furniture. ``min_docs`` is the least number of
-    texts that must share a line. One row per host: its list can't hold more than (lines in an
-    average text / ``max_share``) keys.
+    Lines are filtered by the host's number of texts before they are listed, so a list can't hold
+    more than (lines in an average text / ``max_share``).
     """
     # The null key stands for the text itself: its count is the host's number of texts.
     keys = F.array_union(F.array(F.lit(None).cast("long")), _line_keys(F.col("text")))
     counted = (
-        docs.select(F.col(host).alias("host"), F.xxhash64("text").alias("body"), _sample(F.col("text")).alias("sample"), keys.alias("keys"))
-        # Apart from the hashes above, which would otherwise be computed for each line again.
-        .select("host", "body", "sample", F.explode("keys").alias("line"))
+        docs.select("host", F.xxhash64("text").alias("body"), keys.alias("keys"))
+        # Apart from the hash above, which would otherwise be computed for each line again.
+        .select("host", "body", F.explode("keys").alias("line"))
         .distinct()
-        .groupBy("host", "line", "sample")
-        .agg(F.count("*").alias("n"))
         .groupBy("host", "line")
-        .agg(F.sum("n").alias("n"), F.count("*").alias("samples"))
-        # The two samples more keep a few near copies from passing by chance.
-        .where(F.col("line").isNull() | ((F.col("n") >= min_docs) & (F.col("samples") >= MIN_VARIETY * F.col("n") + 2)))
+        .agg(F.count("*").alias("n"))
+        .where(F.col("line").isNull() | (F.col("n") >= min_docs))
+    )
+    counted = stored(counted, "line-counts")
+    hosts = counted.where("line is null").select(F.col("host").alias("_host"), F.col("n").alias("texts"))
+    common = counted.where("line is not null").join(hosts, F.col("host").eqNullSafe(F.col("_host"))).where(F.col("n") > max_share * F.col("texts"))
+    return stored(common.groupBy("host").agg(F.collect_list("line").alias("lines")), "shared-lines")
+
+
+def frequent_lines(docs: DataFrame, host: str, max_share: float, min_docs: int) -> DataFrame:
+    """Per host, the keys of lines in over ``max_share`` of its different texts.
+
+    Copies of one text count once, and a line counts only if the texts around it differ: they
+    must have more than ``MIN_VARIETY`` of their windows for themselves. So neither copies nor
+    near copies of a document are taken for furniture. ``min_docs`` is the least number of
+    texts that must share a line.
+    """
+    docs = docs.select(F.col(host).alias("host"), "text")
+    shared = _shared_lines(docs, max_share, min_docs).withColumnRenamed("host", "_host")
+    holders = (
+        docs.join(shared, F.col("host").eqNullSafe(F.col("_host")))
+        .withColumn("found", F.array_intersect(_line_keys(F.col("text")), "lines"))
+        .where(F.size("found") > 0)
+        .select("host", F.xxhash64("text").alias("body"), "found", _sample(F.col("text")).alias("sample"))
+        .dropDuplicates(["host", "body"])
     )
-    return (
-        counted.groupBy("host")
-        .agg(
-            F.max(F.when(F.col("line").isNull(), F.col("n"))).alias("texts"),
-            F.collect_list(F.when(F.col("line").isNotNull(), F.struct("line", "n"))).alias("lines"),
-        )
-        .select("host", F.expr(f"transform(filter(lines, x -> x.n > {max_share} * texts), x -> x.line)").alias("frequent"))
+    windows = holders.select("host", "body", F.explode("found").alias("line"), "sample").select("host", "line", "body", F.explode("sample").alias("window"))
+    texts = holders.select("host", F.explode("found").alias("line")).groupBy("host", "line").agg(F.count("*").alias("texts"))
+    variety = (
+        windows.groupBy("host", "line", "window").agg(F.count("*").alias("n"))
+        .groupBy("host", "line").agg(F.count("*").alias("different"), F.sum("n").alias("all"))
+        .join(texts.select(F.struct("host", "line").alias("key"), "texts"), F.struct("host", "line") == F.col("key"))
     )
+    # One text's sample is needed to hold what all have in common; the rest is their own.
+    one = F.col("all") / F.col("texts")
+    own = variety.where(F.col("different") - one > MIN_VARIETY * (F.col("all") - one))
+    return own.groupBy("host").agg(F.collect_list("line").alias("frequent"))
+
+
+def _repeats_of_long(windows: str) -> Column:
+    """Positions of windows found twice or more, for any number of them."""
+    placed = F.sort_array(F.transform(windows, lambda x, i: F.struct(x.alias("window"), i.alias("at"))))
+    equal = lambda rows, x, i: F.coalesce(F.get(rows, i)["window"] == x["window"], F.lit(False))
+    again = lambda rows: F.filter(rows, lambda x, i: equal(rows, x, i + 1) | equal(rows, x, i - 1))
+    return F.get(F.transform(F.array(placed), lambda rows: F.transform(again(rows), lambda x: x["at"])), F.lit(0))
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -112,10 +143,10 @@ def measure(docs: DataFrame) -> DataFrame:
         near = F.shiftrightunsigned(x.bitwiseXOR(other), POSITION_BITS) == 0
         return F.when(near, window(x) == window(other)).otherwise(False)
 
-    out = out.withColumn(
-        "_repeats",
-        F.sort_array(F.transform(F.filter("_sorted", lambda x, i: same(x, i + 1) | same(x, i - 1)), at)),
-    ).drop("_windows", "_sorted")
+    repeats = F.transform(F.filter("_sorted", lambda x, i: same(x, i + 1) | same(x, i - 1)), at)
+    is_long = F.size("_windows") >= 1 << POSITION_BITS
+    out = out.withColumn("_repeats", F.sort_array(F.when(is_long, _repeats_of_long("_windows")).otherwise(repeats)))
+    out = out.drop("_windows", "_sorted")
     covered = F.transform("_repeats", lambda x, i: F.least(F.lit(3), F.coalesce(F.get("_repeats", i + 1) - x, F.lit(3))))
     return out.withColumns(
         {

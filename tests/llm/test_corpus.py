@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
-from kosha.llm import tables
+from kosha.llm import line_rules, tables
 from kosha.llm.cotraining import score_quality
 from kosha.llm.decontaminate import find_overlaps
 from kosha.llm.line_rules import judge
@@ -146,6 +146,27 @@ def test_near_copies_are_not_furniture(spark, changed):
     assert set(got.values()) == {(True, 3)}
 
 
+@pytest.mark.parametrize("own_words", [25, 40])
+def test_pages_that_are_mostly_menu_are_rejected(spark, own_words):
+    """Twelve made-up menus of 60 words, each on 60 of its host's 300 pages."""
+    rng = random.Random(own_words)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    rows = []
+    for host in range(12):
+        menu = text(60)
+        rows += [(len(rows) + i, f"{menu}\n{text(own_words)}" if i < 60 else text(90), f"h{host}") for i in range(300)]
+    judged = judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).select("row.source", "kept", "n_cut_words")
+    found = {(r.source, r.n_cut_words, r.kept): r["count"] for r in judged.groupBy("source", "n_cut_words", "kept").count().collect()}
+    assert found == {(f"h{h}", *k): n for h in range(12) for k, n in (((60, False), 60), ((0, True), 240))}
+
+
+def test_repeats_of_texts_with_more_words_than_positions_have_bits(spark, docs, monkeypatch):
+    columns = ["row.doc_id", "n_repeat_words"]
+    want = collect(judge(docs), *columns)
+    monkeypatch.setattr(line_rules, "POSITION_BITS", 3)
+    assert collect(judge(docs.where("size(split(text, ' ')) > 60")), *columns).items() <= want.items()
+
+
 def test_linked_components(docs, texts):
     for size, percent in ((4, 85), (5, 80)):
         sets = {}
