@@ -41,8 +41,9 @@ def _byte_of_character() -> dict[str, int]:
 class _SentencePieces:
     """A sentencepiece model behind the one call that ``PieceEncoder`` makes.
 
-    The model puts a space before every text but an empty one, so the one that each piece begins
-    with is left out, and a piece of a single space is looked up.
+    The model puts a space before every text but an empty one. So the one that a piece begins with
+    is left out, a piece of a single space is looked up, and of one that begins with a line end
+    the first token is dropped.
     """
 
     def __init__(self, path: str):
@@ -51,8 +52,9 @@ class _SentencePieces:
         self.model = SentencePieceProcessor(model_file=path)
 
     def encode_batch_fast(self, texts: list[str], add_special_tokens: bool) -> list[SimpleNamespace]:
-        found = self.model.encode([t[1:] for t in texts], num_threads=1)
-        return [SimpleNamespace(ids=x or [self.model.piece_to_id("▁")]) for x in found]
+        found = self.model.encode([t if t[0] == "\n" else t[1:] for t in texts], num_threads=1)
+        space = [self.model.piece_to_id("▁")]
+        return [SimpleNamespace(ids=x[1:] if t[0] == "\n" else x or space) for t, x in zip(texts, found)]
 
 
 class _PieceIds(PieceEncoder):
@@ -82,8 +84,8 @@ class Vocabularies:
         self.lengths = tuple(np.array([len(t) for t in x]) for x in (a, b))
         same = {t: i for i, t in reversed(list(enumerate(b)))}
         self.partner = np.array([same.get(t, -1) for t in a])
-        # Texts may be cut before spaces only if no B token goes on after a word with a space.
-        self.cuts = not any(" " in t.lstrip(b" ").decode("utf-8", "replace") for t in b)
+        # Texts may be cut before spaces and line ends only if no B token goes on there.
+        self.cuts = not any(b" " in t.lstrip(b" ") or b"\n" in t and t != b"\n" for t in b)
         digits = lambda n, ends: np.array([[b"%d%s" % (i, e) for i in range(n)] for e in ends], object)
         self.digits = digits(len(a), (b",", b"|")), digits(len(b), (b",", b";"))
 
@@ -99,9 +101,9 @@ def vocabularies(a_path: str, b_path: str) -> Vocabularies:
 
 
 def spaced_pieces(column: pa.Array, cut: bool = True) -> Words:
-    """Each text with a space before it, cut before every space that follows a word.
+    """Each text with a space before it, cut before every space or line end that follows a word.
 
-    Neither tokenizer joins a word to the space after it, so pieces can be encoded one by one.
+    Neither tokenizer joins a word to what comes there, so pieces can be encoded one by one.
     """
     nothing, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
     data, offsets = text_bytes(pc.binary_join_element_wise(nothing, column.cast(pa.large_string()).fill_null(""), space))
@@ -111,7 +113,7 @@ def spaced_pieces(column: pa.Array, cut: bool = True) -> Words:
     for m in WIDE_SPACE.finditer(data.tobytes()):
         space[m.start() : m.end()] = True
     begin = np.zeros(len(data), bool)
-    begin[1:] = (data[1:] == 32) & ~space[:-1] & cut
+    begin[1:] = ((data[1:] == 32) | (data[1:] == 10)) & ~space[:-1] & cut
     begin[offsets[:-1]] = True
     starts = np.flatnonzero(begin)
     return Words(data, starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets))
@@ -155,19 +157,18 @@ def align(column: pa.Array, both: Vocabularies) -> Aligned:
         lost = lost | ~whole
     kept = [(ids[np.repeat(~lost, np.diff(first))], np.concatenate([[0], np.cumsum(np.where(lost, 0, np.diff(first)))])) for ids, first in tokens]
     (a, a_first), (b, b_first) = kept
-    a_ends, b_ends = np.cumsum(both.lengths[0][a]), np.cumsum(both.lengths[1][b])
-    common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+    ends = np.zeros((2, int(both.lengths[0][a].sum()) + 1), bool)
+    for side, ids in enumerate((a, b)):
+        ends[side, np.cumsum(both.lengths[side][ids])] = True
     # Between two neighbouring cuts of either side lies one link.
-    cuts = np.union1d(a_ends, b_ends)
-    text_cut = np.concatenate([[0], a_ends])[a_first]
-    counted = lambda ends: np.searchsorted(ends, text_cut, side="right")
+    cuts = np.flatnonzero(ends[0] | ends[1])
+    in_a, in_b = ends[:, cuts]
+    before = lambda flags: np.cumsum(flags) - flags
+    group = before(in_a & in_b)
+    links = np.stack([before(in_a), before(in_b)])
+    link_first = np.searchsorted(links[0], a_first)
     return Aligned(
-        (a, b),
-        (a_first, b_first),
-        (np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)),
-        counted(common),
-        np.stack([np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)]),
-        counted(cuts),
+        (a, b), (a_first, b_first), (group[in_a], group[in_b]), np.append(group, np.sum(in_a & in_b))[link_first], links, link_first
     )
 
 
