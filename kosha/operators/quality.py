@@ -27,7 +27,7 @@ def is_future(date_col: str, as_of: dt.datetime) -> Column:
     return F.col(date_col).cast("timestamp_ntz") > timestamp_literal(as_of)
 
 
-def dedup_keep_first(df: DataFrame, key: str = "transaction_id", order: str = ORDER_COLUMN) -> DataFrame:
+def dedup_keep_first(df: DataFrame, key: str | list[str] = "transaction_id", order: str = ORDER_COLUMN) -> DataFrame:
     """Keep the row with the smallest ``order`` per ``key``; NULL keys form one group.
 
     ``row_number() == 1`` is planned as a two-phase ``WindowGroupLimit``: each map task keeps

@@ -22,7 +22,7 @@ from kosha.plans import risk_history as risk_runs
 from kosha.operators import anomalies, approx, customers, features, forecast, merchants, profiles, profiling, quality, reports, risk
 from kosha.session import run_dir, stored
 from kosha.sources import landing, tables
-from kosha.streaming import backfill, spending
+from kosha.streaming import backfill, revisions, spending
 from kosha.streaming import drops as drops_state
 
 # ---------------------------------------------------------------------------------------------
@@ -473,6 +473,23 @@ def trailing_amount_fence(spark: SparkSession, tables_dir: str, state_dir: str |
     return spending.with_large_rows(spending.trailing_fences(ledger), ledger.history())
 
 
+def client_monthly_statement(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, out_dir: str | None = None, as_of: dt.date = dt.date(2025, 12, 1)
+) -> DataFrame:
+    """Merge the drop days, then publish every client's monthly statements before ``as_of``."""
+    ledger = _drop_ledger(spark, tables_dir, state_dir, "client_months")
+    drops_state.merge_by_day(ledger, tables.drops(spark, tables_dir))
+    path = os.path.join(out_dir or run_dir(spark, "statements"), "client_monthly_statement")
+    daily_report.write_table(spending.monthly_statements(ledger, as_of), path)
+    return spark.read.parquet(path)
+
+
+def monthly_trend_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's figures changed from one month-end report to the next."""
+    drops = tables.drops(spark, tables_dir).drop("drop_date")
+    return revisions.monthly_trend_revisions(raw_history(spark, tables_dir).unionByName(drops))
+
+
 def report_backfill_by_drop_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill.kpis_by_drop_day(raw_history(spark, tables_dir), tables.drops(spark, tables_dir))
 
