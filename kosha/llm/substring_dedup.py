@@ -6,6 +6,10 @@ form one path segment, and equal segments are one node with all its source coord
 an anchor has a single segment the path does not branch, and the segment's first coordinates
 decide for all its windows at once. Only where an anchor branches are the windows of its
 segments compared one by one.
+
+A passage in very many texts would bring all its places into one task. So copies are first
+looked for among the texts that a task reads together: only the earliest place there goes on
+to the comparison by content, and the others, known to be repeats, are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kosha.llm.tables import mark_likely
-from kosha.llm.words import Words, chunks, span_hashes, split_words, window_hashes, word_hashes
+from kosha.llm.words import Words, chunks, mix, span_hashes, split_words, window_hashes, word_hashes
 from kosha.session import stored
 
 ANCHOR_WORDS = 12
@@ -53,18 +57,39 @@ def path_segments(words: Words, window: int, anchor: int) -> tuple[np.ndarray, .
     return doc, begin - words.first[doc], size, least[begin], span_hashes(hashes, begin, begin + size + window - 1)
 
 
+def _later_copies(texts: pa.RecordBatch, doc: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Which rows have the content of an earlier place in the same texts.
+
+    ``doc`` is each row's text. The rows of a text have to be in the order of their places.
+    """
+    number, doc_id = (texts.column(c).to_numpy() for c in ("number", "doc_id"))
+    rank = np.empty(len(number), np.int64)
+    rank[np.lexsort((number, doc_id))] = np.arange(len(number))
+    order = np.lexsort((rank[doc], content))
+    later = np.zeros(len(content), bool)
+    later[order[1:]] = content[order[1:]] == content[order[:-1]]
+    return later
+
+
+def _scattered(texts: pa.RecordBatch, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A hash of each place, to spread rows that no other row has to meet."""
+    return mix(mix(texts.column("number").to_numpy().view(np.uint64))[doc] + start.astype(np.uint64))
+
+
 def _segments(docs: DataFrame, window: int, anchor: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             doc, start, size, key, content = path_segments(split_words(batch.column("text")), window, anchor)
+            later = _later_copies(batch, doc, content)
+            key = np.where(later, _scattered(batch, doc, start), key)
             yield pa.record_batch(
                 [batch.column("doc_id").take(pa.array(doc)), batch.column("number").take(pa.array(doc)), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))]
                 # Anchors only bring segments together, so half of their hash is enough.
-                + [pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(content.view(np.int64))],
-                ["doc_id", "number", "start", "size", "anchor", "content"],
+                + [pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(content.view(np.int64)), pa.array(later)],
+                ["doc_id", "number", "start", "size", "anchor", "content", "later"],
             )
 
-    return docs.mapInArrow(cut, "doc_id long, number long, start int, size int, anchor int, content long")
+    return docs.mapInArrow(cut, "doc_id long, number long, start int, size int, anchor int, content long, later boolean")
 
 
 def _open_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -80,12 +105,17 @@ def _open_windows(docs: DataFrame, window: int) -> DataFrame:
             total = np.cumsum(size)
             own = np.repeat(start - total + size, size) + np.arange(total[-1] if len(total) else 0)
             doc = np.repeat(doc, size)
+            order = np.lexsort((own, doc))
+            doc, own = doc[order], own[order]
+            content = hashes[words.first[doc] + own]
+            later = _later_copies(batch, doc, content)
+            content = np.where(later, _scattered(batch, doc, own), content)
             yield pa.record_batch(
-                [batch.column("doc_id").take(pa.array(doc)), batch.column("number").take(pa.array(doc)), pa.array(own.astype(np.int32)), pa.array(hashes[words.first[doc] + own].view(np.int64))],
-                ["doc_id", "number", "start", "content"],
+                [batch.column("doc_id").take(pa.array(doc)), batch.column("number").take(pa.array(doc)), pa.array(own.astype(np.int32)), pa.array(content.view(np.int64)), pa.array(later)],
+                ["doc_id", "number", "start", "content", "later"],
             )
 
-    return docs.mapInArrow(windows, "doc_id long, number long, start int, content long")
+    return docs.mapInArrow(windows, "doc_id long, number long, start int, content long, later boolean")
 
 
 def _without(words: Words, doc: int, spans: list[dict], window: int) -> tuple[int, str, str]:
@@ -111,7 +141,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     joined by one space) and ``kept_text`` (the kept parts as they were, joined by line ends).
 
     A null or short text is kept whole. Ids order the texts; of rows with the same id, any one
-    comes first and keeps its text. Rows with a null id are kept whole and not compared.
+    comes first and keeps its text. Rows with a null id are kept whole and not compared. Texts
+    may be of any length; an empty table gives an empty one.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
     # Stored, because a row could get another number when it is read again.
@@ -121,7 +152,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     by_anchor = W.partitionBy("anchor")
     found = (
         _segments(known, window, min(ANCHOR_WORDS, window))
-        .withColumn("repeated", F.row_number().over(by_segment) > 1)
+        .withColumn("repeated", F.col("later") | (F.row_number().over(by_segment) > 1))
         .withColumn("branches", F.min("content").over(by_anchor) < F.max("content").over(by_anchor))
         .where("repeated or branches")
         .select("doc_id", "number", "start", "size", "repeated")
@@ -132,7 +163,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         mark_likely(known, found.where("not repeated"), "number", "wanted").where("wanted").drop("wanted").join(branching, "number"),
         window,
     )
-    later = windows.withColumn("nth", F.row_number().over(W.partitionBy("content").orderBy("doc_id", "number", "start"))).where("nth > 1")
+    by_content = W.partitionBy("content", "later").orderBy("doc_id", "number", "start")
+    later = windows.withColumn("nth", F.row_number().over(by_content)).where("later or nth > 1")
     spans = stored(
         found.where("repeated")
         .select("number", "start", "size")
