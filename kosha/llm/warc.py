@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kosha.llm.tables import mark_likely, without_ids
 from kosha.session import stored
 
 SEGMENT_BYTES = 64 << 10
@@ -66,11 +67,12 @@ def unframe(block: bytes) -> bytes:
 
 
 def records(
-    name: str, page_id: int | None, url: str, payload: bytes, digest: str, original: tuple[str, int] | None, date: str
+    name: str, page_id: int | None, url: str, payload: bytes | None, size: int, digest: str, original: tuple[str, int] | None, date: str
 ) -> Iterator[bytes]:
     """The WARC records of one page: a response with its continuations, or a revisit.
 
-    ``name`` is unique to the page's row; ``original`` has the name and page id a revisit refers to.
+    ``name`` is unique to the page's row; ``original`` has the name and page id a revisit refers
+    to. A revisit needs only the ``size`` of its payload.
     """
     about = {
         "WARC-Date": date,
@@ -82,7 +84,7 @@ def records(
     if original is not None:
         own = {"WARC-Type": "revisit", "WARC-Record-ID": f"<{name}>", "WARC-Refers-To": f"<{original[0]}>", "WARC-Profile": PROFILE}
         own["Refers-To-Page-ID"] = str(original[1])
-        yield _record(own | about, RESPONSE + b"Content-Length: %d\r\n\r\n" % len(payload))
+        yield _record(own | about, RESPONSE + b"Content-Length: %d\r\n\r\n" % size)
         return
     block = frame(payload)
     parts = list(_cuts(block, SEGMENT_BYTES))
@@ -107,42 +109,52 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, d
 
     Of pages with equal payloads of at least ``min_revisit_bytes`` the one with the largest id
     is stored and the others refer to it. A null html is an empty payload, a null url an empty
-    address; other columns are ignored. Null and repeated ids are archived as they are, each row
+    address; an empty table makes empty archives; other columns are ignored. Null and repeated ids are archived as they are, each row
     in records of its own.
     """
+    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     # Stored, because revisits name their original by its number, which must not change.
-    numbered = stored(pages.select("page_id", "url", "html", F.monotonically_increasing_id().alias("number")), "numbered-pages")
+    rows = stored(
+        pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"))
+        .withColumns({"number": F.monotonically_increasing_id(), "size": F.octet_length("payload"), "digest": F.sha1("payload")}),
+        "numbered-pages",
+    )
     run = f"urn:page-record:{uuid.uuid4().hex}"
-    rows = numbered.select(
-        "page_id", "number", F.coalesce("url", F.lit("")).alias("url"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")
-    ).withColumn("digest", F.sha1("payload"))
+    long = rows.where(F.col("size") >= min_revisit_bytes).drop("payload")
     originals = stored(
-        rows.where(F.octet_length("payload") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "number")).alias("last"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("digest", F.col("last.page_id").alias("original"), F.col("last.number").alias("original_number")),
+        long.groupBy("digest")
+        .agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+        .where("n > 1 and original is not null")
+        .select("digest", "original"),
         "page-originals",
     )
+    # Payloads stay out of the search for revisits, so equal pages meet as short rows only.
+    copies = stored(
+        mark_likely(long, originals, "digest", "likely").where("likely").drop("likely").join(originals, "digest"), "page-copies"
+    )
+    targets = copies.where("page_id = original").groupBy("digest").agg(F.max("number").alias("original_number"))
+    revisits = stored(copies.where("not page_id <=> original").join(targets, "digest"), "page-revisits")
+    none = F.lit(None).cast("long")
+    responses = without_ids(rows, revisits, "number").withColumns({"original": none, "original_number": none})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out, size = [], 0
-            columns = [batch.column(c) for c in ("number", "page_id", "url", "payload", "digest", "original", "original_number")]
+            out, held = [], 0
+            columns = [batch.column(c) for c in ("number", "page_id", "url", "payload", "size", "digest", "original", "original_number")]
             for row in zip(*columns):
-                number, page_id, url, payload, digest, original, at = (x.as_py() for x in row)
-                first = None if original is None or original == page_id else (f"{run}:{at}", original)
-                for record in records(f"{run}:{number}", page_id, url, payload, digest, first, date):
+                number, page_id, url, payload, size, digest, original, at = (x.as_py() for x in row)
+                first = None if original is None else (f"{run}:{at}", original)
+                for record in records(f"{run}:{number}", page_id, url, payload, size, digest, first, date):
                     out.append(record)
-                    size += len(record)
-                if size > BATCH_BYTES:
+                    held += len(record)
+                if held > BATCH_BYTES:
                     yield pa.record_batch([pa.array(out, pa.binary())], ["record"])
-                    out, size = [], 0
+                    out, held = [], 0
             yield pa.record_batch([pa.array(out, pa.binary())], ["record"])
 
     # Every record ends with two line ends, which is what the text writer puts after each row.
     (
-        rows.join(originals, "digest", "left")
+        responses.unionByName(revisits.withColumn("payload", F.lit(None).cast("binary")))
         .mapInArrow(write, "record binary")
         .select(F.col("record").cast("string"))
         .write.option("lineSep", RECORD_END)
