@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from kosha.llm.words import SPACES, Words, chunks, span_hashes, split_words, word_hashes
@@ -92,13 +93,36 @@ def fit(toxic: np.ndarray, sentences: pa.Array, ridge: float = 3e-5, steps: int
     return weights, float(w[-1])
 
 
+def _training_texts(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
+    """``toxic`` and ``text`` of at most ``max_texts`` labelled texts with ``max_bytes`` in all.
+
+    They are taken by a hash of their id. Texts over a hundredth of ``max_bytes`` are left out, so
+    that no single one takes the place of many. Of rows with one id, one text is taken.
+    """
+    by_hash = F.xxhash64("doc_id"), F.col("doc_id")
+    sample = labels.orderBy(*by_hash).limit(max_texts)
+    # At most ``max_texts`` rows of two numbers meet in the running total.
+    sizes = docs.join(F.broadcast(sample.select("doc_id").distinct()), "doc_id").groupBy("doc_id").agg(
+        F.max(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size")
+    )
+    fitting = sizes.where(F.col("size") * 100 <= max_bytes).withColumn("total", F.sum("size").over(W.orderBy(*by_hash)))
+    chosen = sample.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(fitting.where(F.col("total") <= max_bytes), "doc_id")
+    return docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).select("toxic", "text")
+
+
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, held_out: Column, threshold: float = 0.7, max_training_texts: int = 8000
+    docs: DataFrame,
+    labels: DataFrame,
+    held_out: Column,
+    threshold: float = 0.7,
+    max_training_texts: int = 8000,
+    max_training_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Score all texts for toxicity with a model of the labelled ones that are not ``held_out``.
 
-    The model is fitted on at most ``max_training_texts`` labelled texts, chosen by a hash of
-    their id. Only words enter a score. Returns one row per input row: ``doc_id``,
+    The model is fitted on at most ``max_training_texts`` labelled texts of at most
+    ``max_training_bytes`` together, chosen by a hash of their id; ones over a hundredth of that
+    size are not learned from. Every text is scored as a whole. Only words enter a score. Returns one row per input row: ``doc_id``,
     ``held_out``, ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on) and
     ``offending``, the sentences whose own score reaches one half.
 
@@ -106,12 +130,10 @@ def score_toxicity(
     alike; other columns are ignored. Without labels every score is about 0.
     """
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    sample = (
+    known = (
         labels.withColumn("held_out", F.coalesce(held_out, F.lit(False)))
         .where("not held_out and toxic is not null and doc_id is not null")
-        .select("doc_id", "toxic")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_training_texts)
+        .select("doc_id", F.col("toxic").cast("int"))
     )
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,9 +145,7 @@ def score_toxicity(
             )
 
     rows = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")
-        .select(F.col("toxic").cast("int"), "text")
+        _training_texts(docs, known, max_training_texts, max_training_bytes)
         .mapInArrow(slots, "toxic int, sentences array<array<int>>")
         .toArrow()
     )
