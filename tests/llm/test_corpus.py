@@ -281,6 +281,26 @@ def test_classifiers_on_held_out_rows(spark, sf_mid):
     assert (quality.predicted == quality.quality).mean() > 0.95
 
 
+def test_views_teach_each_other_when_labels_are_few(spark):
+    """Made-up texts whose words and whose sources both hint at their quality; 40 of 2,000 are labelled."""
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(600)]
+    rows, labels = [], []
+    for i in range(2000):
+        good = rng.randrange(2)
+        words = rng.choices(vocabulary, k=60) + rng.choices(vocabulary[300 * good : 300 * good + 300], k=20)
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), "en", f"s{good if rng.random() < 0.95 else 1 - good}", 80))
+        labels.append((i, good))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    known = spark.createDataFrame(labels, "doc_id long, quality int")
+    right = []
+    for rounds in (0, 2):
+        scored = score_quality(docs, known, F.col("doc_id") >= 40, rounds=rounds, sure=0.8).where("held_out").join(known, "doc_id")
+        right.append(scored.select(F.avg(((F.col("text_score") >= 0.5).cast("int") == F.col("quality")).cast("int"))).first()[0])
+    assert right[0] < 0.8 and right[1] > right[0] + 0.1
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     none, never = spark.createDataFrame([], "doc_id long, quality int, toxic int"), F.lit(False)
     benchmark = spark.createDataFrame([], "item_id long, text string")
