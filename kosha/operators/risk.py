@@ -10,6 +10,8 @@ reach the driver are counts and the fitted trees.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -21,6 +23,7 @@ from kosha.config import DEFAULT_CONFIG, RISK_FEATURES, RISK_LABEL, ReportConfig
 from kosha.functions.bands import band
 from kosha.functions.numeric import exact_mean_rounded, rnd
 from kosha.functions.rollups import first_non_null
+from kosha.session import stored
 
 INT_FEATURES = {"credit_score", "num_credit_cards", "current_age"}
 _SCORE_PREFIX = "_f_"
@@ -49,12 +52,11 @@ def training_set(enriched: DataFrame, *keep: str) -> DataFrame:
     ok = None
     for c in RISK_FEATURES:
         ok = _finite(c) if ok is None else ok & _finite(c)
-    return enriched.where(ok).select(
-        "row_seq",
-        *RISK_FEATURES,
-        F.col("financial_stress_flag").cast("int").alias("label"),
-        *keep,
-    )
+    # Features come out of a one-element array: the filter then uses them as they are and does not
+    # derive them again for each of its conditions.
+    row = F.struct(*RISK_FEATURES, F.col("financial_stress_flag").cast("int").alias("label"))
+    rows = enriched.select("row_seq", *keep, F.inline(F.array(row)))
+    return rows.where(ok).select("row_seq", *RISK_FEATURES, "label", *keep)
 
 
 def held_out(config: ReportConfig = DEFAULT_CONFIG, key: str = "row_seq") -> Column:
@@ -93,20 +95,23 @@ def fit(training: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> PipelineM
 def fit_all(training: DataFrame, config: ReportConfig = DEFAULT_CONFIG) -> PipelineModel:
     """Fit the forest on all given rows.
 
-    Rows are dealt by key into a fixed number of partitions and sorted there, so the bootstrap
-    of each partition sees the same rows in the same order whatever the cluster's layout.
+    Rows are dealt by key into partitions and sorted there, so the bootstrap of each partition sees
+    the same rows in the same order whatever the cluster's layout. The number of partitions depends
+    on nothing but the number of rows, so that no partition outgrows a task.
     """
+    # Stored first, since the forest reads its input several times.
+    rows = stored(
+        training.select(*[F.col(c).cast("double").alias(c) for c in RISK_FEATURES], F.col("label").cast("double").alias("label"), "row_seq"),
+        "training-rows",
+    )
+    n = rows.count()
+    if n == 0:
+        raise EmptyTrainingSet("no training rows: every row lacks a finite feature or is held out")
     train = (
-        training.select(
-            *[F.col(c).cast("double").alias(c) for c in RISK_FEATURES],
-            F.col("label").cast("double").alias("label", metadata=_LABEL_META),
-            "row_seq",
-        )
-        .repartition(config.training_partitions, "row_seq")
+        rows.withColumn("label", F.col("label").alias("label", metadata=_LABEL_META))
+        .repartition(max(config.training_partitions, math.ceil(n / config.partition_rows)), "row_seq")
         .sortWithinPartitions("row_seq")
     )
-    if train.limit(1).count() == 0:
-        raise EmptyTrainingSet("no training rows: every row lacks a finite feature or is held out")
     return _forest(config).fit(train)
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kosha.config import ReportConfig
-from kosha.operators import risk
+from kosha.operators import features, risk
 from kosha.plans import jobs
 
 
@@ -78,3 +78,22 @@ def test_fit_does_not_depend_on_cluster_layout(spark, trained):
     config = ReportConfig(num_trees=5)
     trees = lambda n: risk.fit(training.repartition(n), config).stages[-1].toDebugString.split("\n", 1)[1]
     assert trees(3) == trees(7)
+
+
+def test_large_training_sets_are_derived_once_and_dealt_further(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr(
+        "id as row_seq", "50d as amount", "300000d + id as yearly_income", "1000d * (id % 300) as total_debt",
+        "cast(500 + id % 300 as int) as credit_score", "2 as num_credit_cards", "40 as current_age",
+    )
+    training = risk.training_set(features.with_scores(rows, F.lit(400000.0)))
+    plan = training._jdf.queryExecution().optimizedPlan().toString()
+    conditions = [line for line in plan.splitlines() if "Filter" in line]
+    assert conditions and not any("LOG1P" in c or "rint" in c for c in conditions)
+
+    class Partitions:
+        def fit(self, train):
+            return train.rdd.getNumPartitions()
+
+    monkeypatch.setattr(risk, "_forest", lambda config: Partitions())
+    assert risk.fit_all(training, ReportConfig(training_partitions=2)) == 2
+    assert risk.fit_all(training, ReportConfig(training_partitions=2, partition_rows=150)) == 7
