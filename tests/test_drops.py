@@ -39,6 +39,23 @@ def test_stream_cut_into_files_equals_one_batch(spark, sf_small, scratch):
     assert normalised(per_file.audit().collect()) == normalised(b.audit().collect())
 
 
+def test_stream_catches_up_on_many_files_at_once(spark, sf_small, scratch):
+    drops = tables.drops(spark, sf_small)
+    src = os.path.join(scratch, "landing")
+    early = F.col("drop_date") <= "2025-11-20"
+    drops.where(early).repartition(6, "row_seq").write.parquet(src)
+    ledger = DropLedger(spark, os.path.join(scratch, "state"), parts=())
+    ledger.bootstrap(tables.history(spark, sf_small))
+    finished = []
+    catch_up = lambda: run_stream(spark, ledger, src, os.path.join(scratch, "ckpt"), after_batch=lambda _, n: finished.append(n))
+    catch_up()
+    assert finished == [0]
+    drops.where(~early).repartition(3, "row_seq").write.mode("append").parquet(src)
+    catch_up()
+    assert finished == [0, 1]
+    assert ledger.audit().agg(F.sum("raw_rows")).first()[0] == drops.count()
+
+
 def test_day_merge_is_repeatable_and_matches_backfill(spark, sf_small, scratch):
     state = os.path.join(scratch, "days")
     merged = jobs.history_drop_merge(spark, sf_small, state)
