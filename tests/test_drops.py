@@ -12,6 +12,7 @@ from kosha.operators import reports
 from kosha.plans import jobs
 from kosha.sources import tables
 from kosha.streaming import backfill
+from kosha.streaming import drops as drop_merge
 from kosha.streaming.drops import DropLedger, merge_by_day, run_stream, unseen
 
 
@@ -108,6 +109,19 @@ def test_merge_leaves_the_history_ids_in_place(spark, sf_small, scratch):
     assert "hashpartitioning" not in plan[plan.index("LeftSemi") :] and "BroadcastHashJoin" in plan
 
 
+def test_large_batch_is_not_broadcast(spark, scratch, monkeypatch):
+    monkeypatch.setattr(drop_merge, "BROADCAST_KEYS", 99)
+    rows = lambda n, start: spark.range(n).selectExpr("nullif(id, 0) as transaction_id", f"id + {start} as row_seq")
+    rows(1000, 0).write.parquet(os.path.join(scratch, "seen"))
+    seen = spark.read.parquet(os.path.join(scratch, "seen"))
+    for n, few in ((99, True), (1100, False)):
+        rows(n, 5000).write.parquet(os.path.join(scratch, f"batch{n}"))
+        new = unseen(spark.read.parquet(os.path.join(scratch, f"batch{n}")), seen)
+        semi_joins = [line for line in new._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "LeftSemi" in line]
+        assert semi_joins and all(("BroadcastHashJoin" in line) == few for line in semi_joins)
+        assert new.count() == max(n - 1000, 0)
+
+
 def merged_rows(df):
     return normalised(df.select(sorted(df.columns)).collect())
 
