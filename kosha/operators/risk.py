@@ -26,6 +26,19 @@ from kosha.functions.rollups import first_non_null
 from kosha.session import stored
 
 INT_FEATURES = {"credit_score", "num_credit_cards", "current_age"}
+
+# Columns of clean rows from which features, label and the client roll-up are derived.
+ROW_COLUMNS = (
+    "row_seq",
+    "client_id",
+    "merchant_city",
+    "amount",
+    "current_age",
+    "yearly_income",
+    "total_debt",
+    "credit_score",
+    "num_credit_cards",
+)
 _SCORE_PREFIX = "_f_"
 
 # Two classes are declared on the label so the forest always yields P(label = 1), even when

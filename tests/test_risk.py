@@ -18,6 +18,11 @@ def trained(spark, sf_mid):
     return scored, training.cache(), model
 
 
+def test_only_columns_in_use_are_carried_along(spark, trained):
+    scored, _, _ = trained
+    assert set(spark.read.parquet(*scored.inputFiles()).columns) == set(risk.ROW_COLUMNS)
+
+
 def test_split_share_and_stability(spark, trained):
     _, training, _ = trained
     split = risk.holdout_split(training)
