@@ -11,6 +11,7 @@ from helpers import normalised
 from kosha.config import ReportConfig
 from kosha.plans import jobs
 from kosha.sources import tables
+from kosha.streaming import drops as drop_merge
 from kosha.streaming import spending
 from kosha.streaming.drops import DropLedger
 
@@ -33,6 +34,18 @@ def test_alerts_and_sprees_however_the_stream_is_cut(spark, sf_small, scratch):
     assert found[0][0] and found[0] == found[1]
 
 
+def test_clients_of_a_large_batch_are_not_broadcast(spark, sf_small, scratch, monkeypatch):
+    ledger = DropLedger(spark, scratch, parts=("client_totals",))
+    ledger.bootstrap(tables.history(spark, sf_small))
+    ledger.apply(tables.drops(spark, sf_small), 0)
+    plans = []
+    monkeypatch.setattr(ledger, "write_result", lambda rows, *part: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    for most in (1_000_000, 0):
+        monkeypatch.setattr(drop_merge, "BROADCAST_KEYS", most)
+        spending.write_alerts(ledger, 0)
+    assert [("BroadcastHashJoin" in plan, "SortMergeJoin" in plan) for plan in plans] == [(True, False), (False, True)]
+
+
 def test_three_times_the_usual_is_no_alert_yet(spark, scratch, sf_small):
     # Made-up amounts of two clients after an empty history.
     ledger = DropLedger(spark, scratch, parts=("client_totals",))
